@@ -95,8 +95,11 @@ FACT_COMMIT_COLUMNS = [
 ]
 
 
-def fact_commits(commits: DataFrame) -> DataFrame:
-    """One row per staged commit landing, typed local or web-based."""
+def fact_commits(commits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per staged commit landing, typed local or web-based.
+
+    ``keep`` passes more staged columns through after the fact columns.
+    """
     return commits.select(
         "commit_sha",
         F.col("github_author_id").alias("author_id"),
@@ -106,6 +109,7 @@ def fact_commits(commits: DataFrame) -> DataFrame:
         "deletions",
         "total_changes",
         churn_net("additions", "deletions").alias("net_changes"),
+        *(keep or []),
     )
 
 

@@ -9,6 +9,7 @@ publish temporary views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from devpulse.operators import kpis, marts, staging
 from devpulse.sources.catalog import Warehouse, publish_view
@@ -109,3 +110,444 @@ def wip_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild ``kpis.wip_tracking`` (open PRs by week, author and staleness)."""
     return _kpi(spark, data_dir, "wip_tracking",
                 lambda m: kpis.wip_tracking(m.fact_pull_requests(), m.dim_contributors()))
+
+
+# ---------------------------------------------------------------------------
+# Latest snapshots and per-record lifecycle
+
+
+def _latest(m: Models):
+    from devpulse.operators import latest
+
+    return (
+        latest.latest_pull_requests(m.stg_pull_requests(keep_contents=True)),
+        latest.latest_commits(m.stg_commits(keep_contents=True)),
+        latest.latest_issues(m.stg_issues(keep_contents=True)),
+    )
+
+
+def _dim_latest(m: Models) -> DataFrame:
+    from devpulse.operators import latest
+
+    act = marts.activity_union(m.stg_pull_requests(), m.stg_issues(), m.stg_commits(), extra=["_extracted_at"])
+    return latest.dim_contributors_latest(act)
+
+
+def _lifecycle_with_state(m: Models) -> DataFrame:
+    from devpulse.operators import latest
+
+    prs = _latest(m)[0]
+    life = latest.pr_lifecycle_hours(prs)
+    return life.join(prs.select("pr_id", "is_draft", "is_merged", "additions", "deletions"), "pr_id")
+
+
+def default_as_of(m: Models):
+    """The time of the last pull request landing, as a scalar column."""
+    return m.raw("pull_requests").select(F.max("_extracted_at")).scalar()
+
+
+def latest_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landed snapshot of each pull request."""
+    return _latest(Models(spark, data_dir))[0]
+
+
+def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged row per commit sha, from its latest landing."""
+    return _latest(Models(spark, data_dir))[1]
+
+
+def latest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landed snapshot of each issue."""
+    return _latest(Models(spark, data_dir))[2]
+
+
+def dim_contributors_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributor dimension with one row per account id."""
+    return _dim_latest(Models(spark, data_dir))
+
+
+def pr_lifecycle_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pull request: hours to merge and update, size and staleness class."""
+    from devpulse.operators import latest
+
+    return latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0])
+
+
+# ---------------------------------------------------------------------------
+# KPI variants
+
+
+def contributor_impact_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """contributor_impact at one row per week and developer."""
+    m = Models(spark, data_dir)
+    return kpis.contributor_impact_weekly(m.fact_pull_requests(), m.dim_contributors())
+
+
+def wip_tracking_as_of(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """wip_tracking with staleness from last update to ``as_of`` (default: last PR landing)."""
+    m = Models(spark, data_dir)
+    return kpis.wip_tracking(m.fact_pull_requests(), m.dim_contributors(), as_of=as_of if as_of is not None else default_as_of(m))
+
+
+def contributor_work_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """contributor_work keyed also by repository (owner/name of the commit URL)."""
+    from devpulse.operators.activity import repo_of_url
+
+    m = Models(spark, data_dir)
+    stg = m.stg_commits().withColumn("repo", repo_of_url("html_url"))
+    return kpis.contributor_work(marts.fact_commits(stg, keep=["repo"]), m.dim_contributors(), extra_keys=["repo"])
+
+
+# ---------------------------------------------------------------------------
+# Reports
+
+
+def weekly_active_developers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.weekly_active_developers(Models(spark, data_dir).activity())
+
+
+def weekly_active_developers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.weekly_active_developers_approx(Models(spark, data_dir).activity())
+
+
+def monthly_commit_emails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.monthly_commit_emails_approx(Models(spark, data_dir).stg_commits())
+
+
+def weekly_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    m = Models(spark, data_dir)
+    prs, commits, issues = _latest(m)
+    return activity.weekly_team_summary(prs, issues, commits, m.activity())
+
+
+def developer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    m = Models(spark, data_dir)
+    prs, commits, issues = _latest(m)
+    return activity.developer_scorecard(_dim_latest(m), prs, commits, issues)
+
+
+def first_time_contributors_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.first_time_contributors_monthly(_dim_latest(Models(spark, data_dir)))
+
+
+def contributor_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    m = Models(spark, data_dir)
+    return activity.contributor_retention_cohorts(_dim_latest(m), m.activity())
+
+
+def stale_open_prs(spark: SparkSession, data_dir: str, as_of=None, min_hours: int = 720) -> DataFrame:
+    """Open PRs idle for ``min_hours`` at ``as_of`` (default: last PR landing)."""
+    from devpulse.operators import activity
+
+    m = Models(spark, data_dir)
+    return activity.stale_open_prs(_latest(m)[0], as_of if as_of is not None else default_as_of(m), min_hours)
+
+
+def unlinked_commit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.unlinked_commit_authors(_latest(Models(spark, data_dir))[1])
+
+
+def merge_rate_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.merge_rate_by_size_class(_lifecycle_with_state(Models(spark, data_dir)))
+
+
+def issue_close_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.issue_close_time_monthly(_latest(Models(spark, data_dir))[2])
+
+
+def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.issue_label_counts(_latest(Models(spark, data_dir))[2])
+
+
+def assignee_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.assignee_open_issues(_latest(Models(spark, data_dir))[2])
+
+
+def commit_type_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.commit_type_share_monthly(Models(spark, data_dir).fact_commits())
+
+
+def non_user_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.non_user_share_weekly(Models(spark, data_dir).activity())
+
+
+def merged_pr_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    prs, commits, _ = _latest(Models(spark, data_dir))
+    return activity.merged_pr_commits(prs, commits)
+
+
+def top_contributors_monthly(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    from devpulse.operators import activity
+
+    m = Models(spark, data_dir)
+    return activity.top_contributors_monthly(_latest(m)[1], _dim_latest(m), k)
+
+
+def pr_size_staleness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.pr_size_staleness_correlation(_lifecycle_with_state(Models(spark, data_dir)))
+
+
+def commit_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.commit_activity_heatmap(_latest(Models(spark, data_dir))[1])
+
+
+def time_to_merge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity, latest
+
+    return activity.time_to_merge_percentiles(latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0]))
+
+
+def time_to_merge_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity, latest
+
+    return activity.time_to_merge_quantiles_approx(latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0]))
+
+
+def base_branch_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import activity
+
+    return activity.base_branch_monthly(_latest(Models(spark, data_dir))[0])
+
+
+# ---------------------------------------------------------------------------
+# Load monitoring
+
+
+def _raws(m: Models) -> dict[str, DataFrame]:
+    return {e: m.raw(e) for e in ("pull_requests", "commits", "issues")}
+
+
+def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and NULL payloads per raw landing table."""
+    from devpulse.operators import monitoring
+
+    return monitoring.raw_row_counts(_raws(Models(spark, data_dir)))
+
+
+def raw_json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine raw rows that cannot be staged into ``quality.raw_quarantine``."""
+    from devpulse.operators import monitoring
+
+    m = Models(spark, data_dir)
+    failing = None
+    for e, df in _raws(m).items():
+        f = monitoring.split_valid(df, e)[1]
+        failing = f if failing is None else failing.unionByName(f)
+    return Warehouse(spark).publish_table(failing, "quality", "raw_quarantine")
+
+
+def landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import monitoring
+
+    return monitoring.landing_batches(_raws(Models(spark, data_dir)))
+
+
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import monitoring
+
+    return monitoring.duplicate_landings(_raws(Models(spark, data_dir)))
+
+
+def login_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import monitoring
+
+    return monitoring.login_renames(Models(spark, data_dir).activity())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import monitoring
+
+    return monitoring.late_arrivals(_raws(Models(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Data checks
+
+
+def _check_models(m: Models) -> dict[str, DataFrame]:
+    """Staging frames checkpointed once (JSON parsed once), with marts derived from them."""
+    from devpulse.session import checkpoint_root
+
+    checkpoint_root(m.spark)
+    prs = m.stg_pull_requests().checkpoint()
+    commits = m.stg_commits().checkpoint()
+    issues = m.stg_issues().checkpoint()
+    return {
+        "stg_pull_requests": prs,
+        "stg_commits": commits,
+        "stg_issues": issues,
+        "dim_contributors": marts.dim_contributors(marts.activity_union(prs, issues, commits)),
+        "fact_pull_requests": marts.fact_pull_requests(prs),
+        "fact_commits": marts.fact_commits(commits),
+    }
+
+
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 32 declared checks with failure counts and pass flags."""
+    from devpulse.operators import quality
+
+    return quality.check_suite(spark, _check_models(Models(spark, data_dir)))
+
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import quality
+
+    return quality.check_unique_keys(_check_models(Models(spark, data_dir)))
+
+
+def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import quality
+
+    return quality.check_not_null_columns(_check_models(Models(spark, data_dir)))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import quality
+
+    return quality.check_accepted_values(_check_models(Models(spark, data_dir)))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.operators import quality
+
+    return quality.check_relationships(_check_models(Models(spark, data_dir)))
+
+
+def range_checks(spark: SparkSession, data_dir: str, max_lines: int = 500000) -> DataFrame:
+    from devpulse.operators import quality
+
+    m = Models(spark, data_dir)
+    return quality.range_checks(m.fact_pull_requests(), m.fact_commits(), max_lines)
+
+
+def fact_pr_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad hoc smoke query over the published pull request fact table."""
+    from devpulse.sources.catalog import table_query
+
+    fact_pull_requests(spark, data_dir)
+    return table_query(spark, "SELECT count(*) AS row_count FROM marts.fact_pull_requests")
+
+
+# ---------------------------------------------------------------------------
+# Extraction over the response archive
+
+
+def _pages_details(spark: SparkSession, data_dir: str):
+    from devpulse.sources.raw import read_api_details, read_api_pages
+
+    return read_api_pages(spark, data_dir), read_api_details(spark, data_dir)
+
+
+def page_accept(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    return archive.page_accept(_pages_details(spark, data_dir)[0], max_pages)
+
+
+def page_explode(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    return archive.page_explode(archive.page_accept(_pages_details(spark, data_dir)[0], max_pages))
+
+
+def detail_lookup(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    pages, details = _pages_details(spark, data_dir)
+    return archive.detail_lookup(archive.page_explode(archive.page_accept(pages, max_pages)), details)
+
+
+def detail_skipped_keys(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    pages, details = _pages_details(spark, data_dir)
+    return archive.detail_skipped_keys(archive.page_explode(archive.page_accept(pages, max_pages)), details)
+
+
+def issue_pr_exclude(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    pages = _pages_details(spark, data_dir)[0]
+    return archive.issue_pr_exclude(archive.page_explode(archive.page_accept(pages, max_pages)))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    pages, details = _pages_details(spark, data_dir)
+    return archive.ingest_summary(pages, details, max_pages)
+
+
+def crawl_page_report(spark: SparkSession, data_dir: str, max_pages: int = 10) -> DataFrame:
+    from devpulse.sources import archive
+
+    return archive.crawl_page_report(_pages_details(spark, data_dir)[0], max_pages)
+
+
+def ingest_pull_requests(spark: SparkSession, data_dir: str, max_pages: int = 10, load_time=None) -> DataFrame:
+    """Append listed pull requests' detail documents to ``raw.raw_data_pull_requests``."""
+    from devpulse.plans.extraction import ingest_entity
+
+    return ingest_entity(spark, data_dir, "pull_requests", max_pages, load_time)
+
+
+def ingest_commits(spark: SparkSession, data_dir: str, max_pages: int = 10, load_time=None) -> DataFrame:
+    """Append listed commits' detail documents to ``raw.raw_data_commits``."""
+    from devpulse.plans.extraction import ingest_entity
+
+    return ingest_entity(spark, data_dir, "commits", max_pages, load_time)
+
+
+def ingest_issues(spark: SparkSession, data_dir: str, max_pages: int = 10, load_time=None) -> DataFrame:
+    """Append listed issues (pull requests dropped) to ``raw.raw_data_issues``."""
+    from devpulse.plans.extraction import ingest_entity
+
+    return ingest_entity(spark, data_dir, "issues", max_pages, load_time)
+
+
+def extraction_run(spark: SparkSession, data_dir: str, max_pages: int = 10, load_time=None) -> DataFrame:
+    """Land every crawl of the archive and report extracted and skipped records."""
+    from devpulse.plans import extraction
+
+    return extraction.extraction_run(spark, data_dir, max_pages, load_time)
+
+
+def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging views, marts and KPI tables from the raw tables."""
+    from devpulse.plans import build
+
+    return build.transform_build(spark, Models(spark, data_dir))

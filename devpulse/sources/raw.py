@@ -40,5 +40,5 @@ def with_load_time(records: DataFrame, load_time) -> DataFrame:
     """Stamp a batch of documents with one landing time for the whole batch."""
     return records.select(
         F.col("contents").cast("string").alias("contents"),
-        F.lit(load_time).cast("timestamp_ntz").alias("_extracted_at"),
+        (load_time if isinstance(load_time, F.Column) else F.lit(load_time)).cast("timestamp_ntz").alias("_extracted_at"),
     )
