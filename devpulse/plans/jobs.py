@@ -551,3 +551,62 @@ def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.plans import build
 
     return build.transform_build(spark, Models(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# History graphs
+
+
+def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve git emails and accounts into people (connected components)."""
+    from devpulse.operators import graphs
+
+    return graphs.identity_resolution(_latest(Models(spark, data_dir))[1])
+
+
+def commit_ancestry_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth of every captured commit in the parent graph."""
+    from devpulse.operators import graphs
+
+    return graphs.commit_ancestry_depth(_latest(Models(spark, data_dir))[1])
+
+
+def merge_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score open pull requests by their learned likelihood of being merged."""
+    from devpulse.operators import model
+
+    return model.merge_likelihood_model(_latest(Models(spark, data_dir))[0])
+
+
+# ---------------------------------------------------------------------------
+# Incremental and streaming maintenance
+
+
+def pull_requests_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.pull_requests_stream_upsert(spark, data_dir)
+
+
+def commits_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.commits_stream_append(spark, data_dir)
+
+
+def contributor_work_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.contributor_work_incremental(spark, data_dir)
+
+
+def fact_pull_requests_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.fact_pull_requests_upsert(spark, data_dir)
+
+
+def partitioned_fact_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.partitioned_fact_commits(spark, data_dir)

@@ -36,22 +36,25 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else ``<warehouse>/_checkpoints``."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or os.path.join(_strip_scheme(warehouse_root(spark)), "_checkpoints")).rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder of the cluster, set up on the context when absent."""
+    """The context's checkpoint folder for ``DataFrame.checkpoint``, set up when absent."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    target = configured or os.path.join(_strip_scheme(warehouse_root(spark)), "_checkpoints")
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+    sc.setCheckpointDir(checkpoint_base(spark))
+    return sc.getCheckpointDir()
 
 
 def state_folder(spark: SparkSession, name: str) -> str:
-    """A named folder under the checkpoint root, for streaming progress and state."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{name}"
+    """A named folder for streaming progress, stable across applications."""
+    return f"{checkpoint_base(spark)}/streams/{name}"
 
 
 def _strip_scheme(path: str) -> str:
