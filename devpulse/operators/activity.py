@@ -437,3 +437,149 @@ def repo_of_url(url: str | F.Column) -> F.Column:
     u = F.col(url) if isinstance(url, str) else url
     found = F.regexp_extract(u, r"^[^:/?#]+://[^/?#]*/([^/?#]+/[^/?#]+)", 1)
     return F.when(found != "", found)
+
+
+# Reference SQL (DuckDB) for the reports, over the latest-snapshot SQL.
+def _report_sql(body: str) -> str:
+    from devpulse.operators.latest import _latest_sql
+
+    return _latest_sql(body)
+
+
+WEEKLY_ACTIVE_DEVELOPERS_SQL = _report_sql("""
+SELECT CAST(date_trunc('week', activity_at) AS DATE) AS date_week,
+  count(DISTINCT author_id) AS active_accounts,
+  count(DISTINCT CASE WHEN author_type = 'User' THEN author_id END) AS active_users,
+  count(DISTINCT author_login) AS active_logins
+FROM activity_union WHERE activity_at IS NOT NULL GROUP BY 1""")
+
+WEEKLY_TEAM_SUMMARY_SQL = _report_sql("""
+, w AS (
+  SELECT CAST(date_trunc('week', created_at) AS DATE) AS wk, 'po' AS k, CAST(pr_id AS VARCHAR) AS v FROM latest_pull_requests WHERE created_at IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', merged_at) AS DATE), 'pm', CAST(pr_id AS VARCHAR) FROM latest_pull_requests WHERE merged_at IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', created_at) AS DATE), 'io', CAST(issue_id AS VARCHAR) FROM latest_issues WHERE created_at IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', closed_at) AS DATE), 'ic', CAST(issue_id AS VARCHAR) FROM latest_issues WHERE closed_at IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', commit_author_date) AS DATE), 'c', commit_sha FROM latest_commits WHERE commit_author_date IS NOT NULL
+  UNION ALL SELECT CAST(date_trunc('week', activity_at) AS DATE), 'a', CAST(author_id AS VARCHAR) FROM activity_union WHERE activity_at IS NOT NULL
+)
+SELECT wk AS date_week,
+  count(DISTINCT CASE WHEN k = 'po' THEN v END) AS prs_opened,
+  count(DISTINCT CASE WHEN k = 'pm' THEN v END) AS prs_merged,
+  count(DISTINCT CASE WHEN k = 'io' THEN v END) AS issues_opened,
+  count(DISTINCT CASE WHEN k = 'ic' THEN v END) AS issues_closed,
+  count(DISTINCT CASE WHEN k = 'c' THEN v END) AS commits,
+  count(DISTINCT CASE WHEN k = 'a' THEN v END) AS active_accounts
+FROM w GROUP BY wk
+HAVING greatest(prs_opened, prs_merged, issues_opened, issues_closed, commits, active_accounts) > 0""".replace("\n, w AS", "SELECT * FROM (WITH w AS", 1) + ")")
+
+DEVELOPER_SCORECARD_SQL = _report_sql("""
+SELECT d.author_id, d.author_login, d.user_type,
+  (SELECT count(*) FROM latest_pull_requests p WHERE p.author_id = d.author_id) AS prs_opened,
+  (SELECT count(*) FROM latest_pull_requests p WHERE p.author_id = d.author_id AND p.is_merged) AS prs_merged,
+  (SELECT count(*) FROM latest_commits c WHERE c.github_author_id = d.author_id) AS commits,
+  (SELECT CAST(coalesce(sum(additions), 0) AS BIGINT) FROM latest_commits c WHERE c.github_author_id = d.author_id) AS lines_added,
+  (SELECT CAST(coalesce(sum(deletions), 0) AS BIGINT) FROM latest_commits c WHERE c.github_author_id = d.author_id) AS lines_deleted,
+  (SELECT count(*) FROM latest_issues i WHERE i.author_id = d.author_id) AS issues_opened,
+  (SELECT avg(date_diff('hour', p.created_at, p.merged_at)) FROM latest_pull_requests p WHERE p.author_id = d.author_id) AS avg_hours_to_merge
+FROM dim_contributors_latest d""")
+
+FIRST_TIME_CONTRIBUTORS_MONTHLY_SQL = _report_sql("""
+SELECT CAST(date_trunc('month', first_activity_at) AS DATE) AS date_month, count(*) AS new_contributors,
+  count(CASE WHEN user_type = 'user' THEN 1 END) AS new_users,
+  count(CASE WHEN first_pr_at = first_activity_at THEN 1 END) AS first_via_pr,
+  count(CASE WHEN first_issue_at = first_activity_at THEN 1 END) AS first_via_issue,
+  count(CASE WHEN first_commit_at = first_activity_at THEN 1 END) AS first_via_commit
+FROM dim_contributors_latest WHERE first_activity_at IS NOT NULL GROUP BY 1""")
+
+UNLINKED_COMMIT_AUTHORS_SQL = _report_sql("""
+SELECT * FROM (WITH c AS (
+  SELECT regexp_replace(lower(commit_author_email), '^\\s+|\\s+$', '', 'g') AS email, github_author_id, commit_author_name, commit_author_date
+  FROM latest_commits WHERE commit_author_email IS NOT NULL
+), cand AS (
+  SELECT email, count(DISTINCT github_author_id) AS n, min(github_author_id) AS only_id FROM c WHERE github_author_id IS NOT NULL GROUP BY email
+)
+SELECT u.email, count(*) AS commits, count(DISTINCT commit_author_name) AS names, min(commit_author_date) AS first_at,
+  max(commit_author_date) AS last_at, coalesce(max(cand.n), 0) AS candidate_accounts,
+  CASE WHEN max(cand.n) = 1 THEN max(cand.only_id) END AS linked_account_id
+FROM c u LEFT JOIN cand USING (email) WHERE u.github_author_id IS NULL GROUP BY u.email)""")
+
+MERGE_RATE_BY_SIZE_CLASS_SQL = _report_sql("""
+SELECT l.size_class, count(*) AS closed_prs, count(CASE WHEN p.is_merged THEN 1 END) AS merged_prs,
+  count(CASE WHEN p.is_merged THEN 1 END) / count(*) AS merge_rate,
+  avg(CASE WHEN p.is_merged THEN l.hours_to_merge END) AS avg_hours_to_merge
+FROM pr_lifecycle_hours l JOIN latest_pull_requests p USING (pr_id)
+WHERE p.pr_state = 'closed' AND p.is_draft = false GROUP BY l.size_class""")
+
+ISSUE_CLOSE_TIME_MONTHLY_SQL = _report_sql("""
+SELECT CAST(date_trunc('month', closed_at) AS DATE) AS date_month, count(*) AS closed_issues,
+  count(CASE WHEN state_reason = 'completed' THEN 1 END) AS completed,
+  count(CASE WHEN state_reason = 'not_planned' THEN 1 END) AS not_planned,
+  count(CASE WHEN state_reason IS NULL OR state_reason NOT IN ('completed', 'not_planned') THEN 1 END) AS other_reason,
+  avg(date_diff('hour', created_at, closed_at)) AS avg_hours_to_close
+FROM latest_issues WHERE issue_state = 'closed' AND closed_at IS NOT NULL GROUP BY 1""")
+
+ISSUE_LABEL_COUNTS_SQL = _report_sql("""
+SELECT * FROM (WITH l AS (
+  SELECT DISTINCT issue_id, issue_state, unnest(CAST(json_extract_string(labels, '$[*].name') AS VARCHAR[])) AS label FROM latest_issues
+)
+SELECT label, count(DISTINCT issue_id) AS issues,
+  count(DISTINCT CASE WHEN issue_state = 'open' THEN issue_id END) AS open_issues,
+  count(DISTINCT CASE WHEN issue_state = 'closed' THEN issue_id END) AS closed_issues
+FROM l WHERE label IS NOT NULL GROUP BY label)""")
+
+ASSIGNEE_OPEN_ISSUES_SQL = _report_sql("""
+SELECT assignee_login, count(*) AS open_issues, min(created_at) AS oldest_created_at, max(created_at) AS newest_created_at,
+  count(CASE WHEN is_locked THEN 1 END) AS locked_issues
+FROM latest_issues WHERE issue_state = 'open' GROUP BY assignee_login""")
+
+COMMIT_TYPE_SHARE_MONTHLY_SQL = _report_sql("""
+SELECT CAST(date_trunc('month', commit_author_date) AS DATE) AS date_month, count(DISTINCT commit_sha) AS commits,
+  count(DISTINCT CASE WHEN commit_type = 'local' THEN commit_sha END) AS local_commits,
+  count(DISTINCT CASE WHEN commit_type = 'web-based' THEN commit_sha END) AS web_commits,
+  count(DISTINCT CASE WHEN commit_type = 'local' THEN commit_sha END) / count(DISTINCT commit_sha) AS local_share
+FROM fact_commits WHERE commit_sha IS NOT NULL AND commit_author_date IS NOT NULL GROUP BY 1""")
+
+NON_USER_SHARE_WEEKLY_SQL = _report_sql("""
+SELECT CAST(date_trunc('week', activity_at) AS DATE) AS date_week, activity_kind, count(*) AS activities,
+  count(CASE WHEN author_id IS NULL THEN 1 END) AS unlinked,
+  count(CASE WHEN author_id IS NOT NULL AND author_type IS DISTINCT FROM 'User' THEN 1 END) AS non_user,
+  count(CASE WHEN author_id IS NOT NULL AND author_type IS DISTINCT FROM 'User' THEN 1 END)
+    / NULLIF(count(*) - count(CASE WHEN author_id IS NULL THEN 1 END), 0) AS non_user_share
+FROM activity_union WHERE activity_at IS NOT NULL GROUP BY 1, 2""")
+
+MERGED_PR_COMMITS_SQL = _report_sql("""
+SELECT p.pr_id, p.pr_number, p.merge_commit_sha, c.commit_sha IS NOT NULL AS commit_found,
+  c.github_committer_login AS committer_login,
+  CASE WHEN c.commit_sha IS NULL THEN NULL WHEN c.github_author_id = c.github_committer_id THEN 'local' ELSE 'web-based' END AS commit_type,
+  c.total_changes AS commit_lines, date_diff('hour', p.merged_at, c.committer_date) AS hours_merge_to_commit
+FROM latest_pull_requests p LEFT JOIN latest_commits c ON c.commit_sha = p.merge_commit_sha
+WHERE p.is_merged = true AND p.merge_commit_sha IS NOT NULL""")
+
+TOP_CONTRIBUTORS_MONTHLY_SQL = _report_sql("""
+SELECT * FROM (WITH a AS (
+  SELECT CAST(date_trunc('month', commit_author_date) AS DATE) AS date_month, github_author_id AS author_id,
+    CAST(sum(coalesce(total_changes, 0)) AS BIGINT) AS lines_touched, count(*) AS commits
+  FROM latest_commits WHERE github_author_id IS NOT NULL AND commit_author_date IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date_month ORDER BY lines_touched DESC, commits DESC, author_id) AS INTEGER) AS rank FROM a
+)
+SELECT r.date_month, r.rank, r.author_id, d.author_login, d.user_type, r.lines_touched, r.commits
+FROM r LEFT JOIN dim_contributors_latest d USING (author_id) WHERE r.rank <= 10)""")
+
+COMMIT_ACTIVITY_HEATMAP_SQL = _report_sql("""
+SELECT CAST(isodow(commit_author_date) AS INTEGER) AS weekday, CAST(hour(commit_author_date) AS INTEGER) AS hour,
+  count(*) AS commits, count(DISTINCT github_author_id) AS authors,
+  count(CASE WHEN github_author_type = 'Bot' THEN 1 END) AS bot_commits
+FROM latest_commits WHERE commit_author_date IS NOT NULL GROUP BY 1, 2""")
+
+TIME_TO_MERGE_PERCENTILES_SQL = _report_sql("""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS date_month, count(*) AS merged_prs,
+  CAST(quantile_disc(hours_to_merge, 0.5) AS BIGINT) AS p50_hours,
+  CAST(quantile_disc(hours_to_merge, 0.9) AS BIGINT) AS p90_hours,
+  max(hours_to_merge) AS max_hours
+FROM pr_lifecycle_hours WHERE hours_to_merge IS NOT NULL AND created_at IS NOT NULL GROUP BY 1""")
+
+BASE_BRANCH_MONTHLY_SQL = _report_sql("""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS date_month, base_branch, count(*) AS opened,
+  count(CASE WHEN is_merged THEN 1 END) AS merged, avg(additions + deletions) AS avg_total_changes
+FROM latest_pull_requests WHERE created_at IS NOT NULL GROUP BY 1, 2""")

@@ -100,3 +100,78 @@ def pr_lifecycle_hours(latest_prs: DataFrame) -> DataFrame:
         size_class(churn_total("additions", "deletions")).alias("size_class"),
         staleness_class(hour_boundaries("created_at", "updated_at")).alias("staleness"),
     )
+
+
+# Reference SQL (DuckDB) for the latest-snapshot models, over the staging SQL.
+def _latest_sql(body: str) -> str:
+    from devpulse.operators.marts import MARTS_CTE_SQL
+    from devpulse.operators.staging import STG_COMMITS_SQL, STG_ISSUES_SQL, STG_PULL_REQUESTS_SQL
+
+    def with_contents(sql: str) -> str:
+        return sql.replace("  _extracted_at\nFROM", "  _extracted_at,\n  contents\nFROM")
+
+    return MARTS_CTE_SQL + f""",
+stg_prs_c AS ({with_contents(STG_PULL_REQUESTS_SQL)}),
+stg_commits_c AS ({with_contents(STG_COMMITS_SQL)}),
+stg_issues_c AS ({with_contents(STG_ISSUES_SQL)}),
+latest_pull_requests AS (
+  SELECT * EXCLUDE (contents, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY pr_id
+      ORDER BY _extracted_at DESC, updated_at DESC NULLS LAST, contents DESC) AS _rn
+    FROM stg_prs_c WHERE pr_id IS NOT NULL) WHERE _rn = 1
+),
+latest_commits AS (
+  SELECT * EXCLUDE (contents, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY commit_sha ORDER BY _extracted_at DESC, contents DESC) AS _rn
+    FROM stg_commits_c WHERE commit_sha IS NOT NULL) WHERE _rn = 1
+),
+latest_issues AS (
+  SELECT * EXCLUDE (contents, _rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY issue_id
+      ORDER BY _extracted_at DESC, updated_at DESC NULLS LAST, contents DESC) AS _rn
+    FROM stg_issues_c WHERE issue_id IS NOT NULL) WHERE _rn = 1
+),
+activity_x AS (
+  SELECT author_id, author_login, author_type, created_at AS activity_at, 'pr' AS activity_kind, _extracted_at FROM stg_pull_requests
+  UNION ALL
+  SELECT author_id, author_login, author_type, created_at, 'issue', _extracted_at FROM stg_issues
+  UNION ALL
+  SELECT github_author_id, github_author_login, github_author_type, committer_date, 'commit', _extracted_at FROM stg_commits
+),
+dim_contributors_latest AS (
+  SELECT a.author_id, n.author_login,
+    CASE WHEN n.author_type = 'User' THEN 'user' ELSE 'non-user' END AS user_type,
+    min(a.activity_at) AS first_activity_at, max(a.activity_at) AS last_activity_at,
+    min(CASE WHEN a.activity_kind = 'commit' THEN a.activity_at END) AS first_commit_at,
+    min(CASE WHEN a.activity_kind = 'issue' THEN a.activity_at END) AS first_issue_at,
+    min(CASE WHEN a.activity_kind = 'pr' THEN a.activity_at END) AS first_pr_at,
+    count(DISTINCT a.author_login) AS login_count
+  FROM activity_x a
+  LEFT JOIN (
+    SELECT author_id, author_login, author_type FROM (
+      SELECT *, row_number() OVER (PARTITION BY author_id
+        ORDER BY _extracted_at DESC, activity_at DESC NULLS LAST, author_login DESC) AS _rn
+      FROM activity_x WHERE author_id IS NOT NULL AND author_login IS NOT NULL) WHERE _rn = 1
+  ) n ON a.author_id = n.author_id
+  WHERE a.author_id IS NOT NULL
+  GROUP BY a.author_id, n.author_login, n.author_type
+),
+pr_lifecycle_hours AS (
+  SELECT pr_id, pr_number, author_login, pr_state, created_at,
+    date_diff('hour', created_at, merged_at) AS hours_to_merge,
+    date_diff('hour', created_at, updated_at) AS hours_to_update,
+    CASE WHEN additions + deletions < 50 THEN 'small' WHEN additions + deletions <= 200 THEN 'medium'
+         WHEN additions + deletions > 200 THEN 'large' END AS size_class,
+    CASE WHEN date_diff('hour', created_at, updated_at) < 24 THEN 'In Last Day'
+         WHEN date_diff('hour', created_at, updated_at) < 168 THEN 'In Last Week'
+         WHEN date_diff('hour', created_at, updated_at) < 720 THEN 'In Last Month' ELSE 'Over Month' END AS staleness
+  FROM latest_pull_requests
+)
+{body}"""
+
+
+LATEST_PULL_REQUESTS_SQL = _latest_sql("SELECT * FROM latest_pull_requests")
+LATEST_COMMITS_SQL = _latest_sql("SELECT * FROM latest_commits")
+LATEST_ISSUES_SQL = _latest_sql("SELECT * FROM latest_issues")
+DIM_CONTRIBUTORS_LATEST_SQL = _latest_sql("SELECT * FROM dim_contributors_latest")
+PR_LIFECYCLE_HOURS_SQL = _latest_sql("SELECT * FROM pr_lifecycle_hours")
