@@ -9,8 +9,9 @@ Join strategy: the contributor dimension is small next to the facts but grows
 with the data, so no broadcast is forced. Spark broadcasts it when its size
 estimate is under ``spark.sql.autoBroadcastJoinThreshold`` (statically from
 the file size, or at runtime under AQE) and otherwise plans a sort-merge join
-whose hot keys AQE splits. Rows with a NULL account id can never match, so
-they bypass the join entirely instead of piling into one shuffle partition.
+whose skewed partitions AQE splits (``spark.sql.adaptive.skewJoin.enabled``).
+That covers the hot keys: a bot authoring a tenth of the PRs, and the NULL
+author id of unlinked commits, which all hash to one partition.
 """
 
 from __future__ import annotations
@@ -36,12 +37,7 @@ DIM_ATTRS = ["author_login", "user_type"]
 
 def attach_contributors(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Left-join facts to contributor login and type by ``author_id``."""
-    contributors = dim.select("author_id", *DIM_ATTRS)
-    keyed = facts.where(F.col("author_id").isNotNull()).join(contributors, "author_id", "left")
-    unkeyed = facts.where(F.col("author_id").isNull()).select(
-        "*", *[F.lit(None).cast("string").alias(c) for c in DIM_ATTRS]
-    )
-    return keyed.unionByName(unkeyed)
+    return facts.join(dim.select("author_id", *DIM_ATTRS), "author_id", "left")
 
 
 def drop_non_users(joined: DataFrame) -> DataFrame:

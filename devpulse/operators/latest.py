@@ -17,7 +17,12 @@ from devpulse.operators.staging import COMMIT_COLUMNS, ISSUE_COLUMNS, PULL_REQUE
 
 
 def latest_by_key(df: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the row greatest by ``order``, as ``columns``."""
+    """One row per non-NULL ``key``: the row greatest by ``order``, as ``columns``.
+
+    Only ``order`` and ``columns`` travel through the shuffle inside the
+    struct (Catalyst cannot prune struct fields), so callers that need a few
+    columns should ask for just those.
+    """
     payload = [c for c in columns if c not in order]
     best = (
         df.where(F.col(key).isNotNull())
@@ -27,23 +32,26 @@ def latest_by_key(df: DataFrame, key: str, order: list[str], columns: list[str])
     return best.select(*[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def latest_pull_requests(stg_prs_with_contents: DataFrame) -> DataFrame:
+def _with_key(key: str, columns) -> list[str]:
+    return [key] + [c for c in columns if c != key]
+
+
+def latest_pull_requests(stg_prs_with_contents: DataFrame, columns=None) -> DataFrame:
     """Latest landed snapshot per pr_id: greatest _extracted_at, then updated_at, then contents."""
-    return latest_by_key(
-        stg_prs_with_contents, "pr_id", ["_extracted_at", "updated_at", "contents"], PULL_REQUEST_COLUMNS
-    )
+    cols = PULL_REQUEST_COLUMNS if columns is None else _with_key("pr_id", columns)
+    return latest_by_key(stg_prs_with_contents, "pr_id", ["_extracted_at", "updated_at", "contents"], cols)
 
 
-def latest_commits(stg_commits_with_contents: DataFrame) -> DataFrame:
+def latest_commits(stg_commits_with_contents: DataFrame, columns=None) -> DataFrame:
     """Latest landing per commit sha: greatest _extracted_at, then contents."""
-    return latest_by_key(stg_commits_with_contents, "commit_sha", ["_extracted_at", "contents"], COMMIT_COLUMNS)
+    cols = COMMIT_COLUMNS if columns is None else _with_key("commit_sha", columns)
+    return latest_by_key(stg_commits_with_contents, "commit_sha", ["_extracted_at", "contents"], cols)
 
 
-def latest_issues(stg_issues_with_contents: DataFrame) -> DataFrame:
+def latest_issues(stg_issues_with_contents: DataFrame, columns=None) -> DataFrame:
     """Latest landed snapshot per issue_id: greatest _extracted_at, then updated_at, then contents."""
-    return latest_by_key(
-        stg_issues_with_contents, "issue_id", ["_extracted_at", "updated_at", "contents"], ISSUE_COLUMNS
-    )
+    cols = ISSUE_COLUMNS if columns is None else _with_key("issue_id", columns)
+    return latest_by_key(stg_issues_with_contents, "issue_id", ["_extracted_at", "updated_at", "contents"], cols)
 
 
 DIM_LATEST_COLUMNS = [

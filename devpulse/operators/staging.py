@@ -18,10 +18,16 @@ FAILFAST = {"mode": "FAILFAST"}
 
 
 def _parsed(raw: DataFrame, schema, keep_contents: bool) -> DataFrame:
-    cols = [F.from_json("contents", schema, FAILFAST).alias("j"), "_extracted_at"]
+    """Parse each document exactly once.
+
+    The parse runs inside a generator (``inline`` of a one-element array):
+    predicates on parsed fields cannot be pushed below a generator, so later
+    filters never re-evaluate ``from_json`` per referenced field.
+    """
+    fields = [F.from_json("contents", schema, FAILFAST).alias("j"), F.col("_extracted_at")]
     if keep_contents:
-        cols.append("contents")
-    return raw.where(F.col("contents").isNotNull()).select(*cols)
+        fields.append(F.col("contents"))
+    return raw.where(F.col("contents").isNotNull()).select(F.inline(F.array(F.struct(*fields))))
 
 
 def _s(path: str) -> Column:

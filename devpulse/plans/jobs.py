@@ -116,16 +116,21 @@ def wip_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
 # Latest snapshots and per-record lifecycle
 
 
-def _latest(m: Models):
+def _latest(m: Models, prs=None, commits=None, issues=None):
+    """Latest snapshots of PRs, commits and issues, each limited to the named columns."""
     from devpulse.operators import latest
 
     return (
-        latest.latest_pull_requests(m.stg_pull_requests(keep_contents=True)),
-        latest.latest_commits(m.stg_commits(keep_contents=True)),
-        latest.latest_issues(m.stg_issues(keep_contents=True)),
+        latest.latest_pull_requests(m.stg_pull_requests(keep_contents=True), prs),
+        latest.latest_commits(m.stg_commits(keep_contents=True), commits),
+        latest.latest_issues(m.stg_issues(keep_contents=True), issues),
     )
 
 
+LIFECYCLE_INPUT = ["pr_number", "author_login", "pr_state", "created_at", "merged_at", "updated_at",
+                   "additions", "deletions", "is_draft", "is_merged"]
+
+
 def _dim_latest(m: Models) -> DataFrame:
     from devpulse.operators import latest
 
@@ -136,7 +141,7 @@ def _dim_latest(m: Models) -> DataFrame:
 def _lifecycle_with_state(m: Models) -> DataFrame:
     from devpulse.operators import latest
 
-    prs = _latest(m)[0]
+    prs = _latest(m, prs=LIFECYCLE_INPUT)[0]
     life = latest.pr_lifecycle_hours(prs)
     return life.join(prs.select("pr_id", "is_draft", "is_merged", "additions", "deletions"), "pr_id")
 
@@ -170,7 +175,7 @@ def pr_lifecycle_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pull request: hours to merge and update, size and staleness class."""
     from devpulse.operators import latest
 
-    return latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0])
+    return latest.pr_lifecycle_hours(_latest(Models(spark, data_dir), prs=LIFECYCLE_INPUT)[0])
 
 
 # ---------------------------------------------------------------------------
@@ -224,7 +229,8 @@ def weekly_team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
     m = Models(spark, data_dir)
-    prs, commits, issues = _latest(m)
+    prs, commits, issues = _latest(m, prs=["created_at", "merged_at"], commits=["commit_author_date"],
+                                   issues=["created_at", "closed_at"])
     return activity.weekly_team_summary(prs, issues, commits, m.activity())
 
 
@@ -232,7 +238,8 @@ def developer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
     m = Models(spark, data_dir)
-    prs, commits, issues = _latest(m)
+    prs, commits, issues = _latest(m, prs=["author_id", "is_merged", "created_at", "merged_at"],
+                                   commits=["github_author_id", "additions", "deletions"], issues=["author_id"])
     return activity.developer_scorecard(_dim_latest(m), prs, commits, issues)
 
 
@@ -254,13 +261,16 @@ def stale_open_prs(spark: SparkSession, data_dir: str, as_of=None, min_hours: in
     from devpulse.operators import activity
 
     m = Models(spark, data_dir)
-    return activity.stale_open_prs(_latest(m)[0], as_of if as_of is not None else default_as_of(m), min_hours)
+    prs = _latest(m, prs=["pr_number", "author_login", "created_at", "updated_at", "pr_state", "is_draft",
+                          "additions", "deletions"])[0]
+    return activity.stale_open_prs(prs, as_of if as_of is not None else default_as_of(m), min_hours)
 
 
 def unlinked_commit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.unlinked_commit_authors(_latest(Models(spark, data_dir))[1])
+    cols = ["commit_author_email", "github_author_id", "commit_author_name", "commit_author_date"]
+    return activity.unlinked_commit_authors(_latest(Models(spark, data_dir), commits=cols)[1])
 
 
 def merge_rate_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,19 +282,21 @@ def merge_rate_by_size_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_close_time_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.issue_close_time_monthly(_latest(Models(spark, data_dir))[2])
+    cols = ["issue_state", "closed_at", "state_reason", "created_at"]
+    return activity.issue_close_time_monthly(_latest(Models(spark, data_dir), issues=cols)[2])
 
 
 def issue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.issue_label_counts(_latest(Models(spark, data_dir))[2])
+    return activity.issue_label_counts(_latest(Models(spark, data_dir), issues=["issue_state", "labels"])[2])
 
 
 def assignee_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.assignee_open_issues(_latest(Models(spark, data_dir))[2])
+    cols = ["issue_state", "assignee_login", "created_at", "is_locked"]
+    return activity.assignee_open_issues(_latest(Models(spark, data_dir), issues=cols)[2])
 
 
 def commit_type_share_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,7 +314,11 @@ def non_user_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_pr_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    prs, commits, _ = _latest(Models(spark, data_dir))
+    prs, commits, _ = _latest(
+        Models(spark, data_dir),
+        prs=["pr_number", "merge_commit_sha", "merged_at", "is_merged"],
+        commits=["github_committer_login", "github_author_id", "github_committer_id", "total_changes", "committer_date"],
+    )
     return activity.merged_pr_commits(prs, commits)
 
 
@@ -310,7 +326,8 @@ def top_contributors_monthly(spark: SparkSession, data_dir: str, k: int = 10) ->
     from devpulse.operators import activity
 
     m = Models(spark, data_dir)
-    return activity.top_contributors_monthly(_latest(m)[1], _dim_latest(m), k)
+    commits = _latest(m, commits=["github_author_id", "commit_author_date", "total_changes"])[1]
+    return activity.top_contributors_monthly(commits, _dim_latest(m), k)
 
 
 def pr_size_staleness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,25 +339,29 @@ def pr_size_staleness_correlation(spark: SparkSession, data_dir: str) -> DataFra
 def commit_activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.commit_activity_heatmap(_latest(Models(spark, data_dir))[1])
+    cols = ["commit_author_date", "github_author_id", "github_author_type"]
+    return activity.commit_activity_heatmap(_latest(Models(spark, data_dir), commits=cols)[1])
 
 
 def time_to_merge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity, latest
 
-    return activity.time_to_merge_percentiles(latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0]))
+    prs = _latest(Models(spark, data_dir), prs=LIFECYCLE_INPUT)[0]
+    return activity.time_to_merge_percentiles(latest.pr_lifecycle_hours(prs))
 
 
 def time_to_merge_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity, latest
 
-    return activity.time_to_merge_quantiles_approx(latest.pr_lifecycle_hours(_latest(Models(spark, data_dir))[0]))
+    prs = _latest(Models(spark, data_dir), prs=LIFECYCLE_INPUT)[0]
+    return activity.time_to_merge_quantiles_approx(latest.pr_lifecycle_hours(prs))
 
 
 def base_branch_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import activity
 
-    return activity.base_branch_monthly(_latest(Models(spark, data_dir))[0])
+    cols = ["created_at", "base_branch", "is_merged", "additions", "deletions"]
+    return activity.base_branch_monthly(_latest(Models(spark, data_dir), prs=cols)[0])
 
 
 # ---------------------------------------------------------------------------
@@ -561,21 +582,23 @@ def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve git emails and accounts into people (connected components)."""
     from devpulse.operators import graphs
 
-    return graphs.identity_resolution(_latest(Models(spark, data_dir))[1])
+    return graphs.identity_resolution(_latest(Models(spark, data_dir), commits=["commit_author_email", "github_author_id"])[1])
 
 
 def commit_ancestry_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of every captured commit in the parent graph."""
     from devpulse.operators import graphs
 
-    return graphs.commit_ancestry_depth(_latest(Models(spark, data_dir))[1])
+    return graphs.commit_ancestry_depth(_latest(Models(spark, data_dir), commits=["parents"])[1])
 
 
 def merge_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open pull requests by their learned likelihood of being merged."""
     from devpulse.operators import model
 
-    return model.merge_likelihood_model(_latest(Models(spark, data_dir))[0])
+    cols = ["pr_number", "author_login", "author_id", "author_type", "pr_state", "is_draft", "is_merged", "additions",
+            "deletions", "changed_files", "comment_count", "review_comment_count", "commit_count"]
+    return model.merge_likelihood_model(_latest(Models(spark, data_dir), prs=cols)[0])
 
 
 # ---------------------------------------------------------------------------

@@ -23,17 +23,40 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCAN_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan of ``path`` at least ``min_partitions`` (default: default parallelism) partitions.
+
+    JSON parsing is CPU-bound per row, and a small table in one Parquet row
+    group is a single scan task. A large table already has many splits and
+    passes through unchanged, so no shuffle is added where the data is big.
+    The split count is looked up once per application and path.
+    """
+    sc = df.sparkSession.sparkContext
+    target = min_partitions or sc.defaultParallelism
+    key = (sc.applicationId, path)
+    if key not in _SCAN_SPLITS:
+        _SCAN_SPLITS[key] = df.rdd.getNumPartitions()
+    return df.repartition(target) if _SCAN_SPLITS[key] < target else df
+
+
+def _scan(spark: SparkSession, schema, path: str) -> DataFrame:
+    return spread(spark.read.schema(schema).parquet(path), path)
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Scan one raw table (``pull_requests``, ``commits`` or ``issues``)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_TABLES[entity]))
+    return _scan(spark, RAW_SCHEMA, table_path(data_dir, RAW_TABLES[entity]))
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(data_dir, "api_pages"))
+    return _scan(spark, API_PAGES_SCHEMA, table_path(data_dir, "api_pages"))
 
 
 def read_api_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(API_DETAILS_SCHEMA).parquet(table_path(data_dir, "api_details"))
+    return _scan(spark, API_DETAILS_SCHEMA, table_path(data_dir, "api_details"))
 
 
 def with_load_time(records: DataFrame, load_time) -> DataFrame:

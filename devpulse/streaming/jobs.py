@@ -77,8 +77,13 @@ def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: W
     return spark.read.parquet(path).select(*PR_LATEST_COLUMNS)
 
 
-def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge every landing batch (landing day) of raw pull requests into ``marts.fact_pull_requests_current``."""
+def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                              by_landing_day: bool = False) -> DataFrame:
+    """Merge raw pull requests into the current-state fact table ``marts.fact_pull_requests_current``.
+
+    The raw table is merged as one batch, or one batch per landing day with
+    ``by_landing_day``; any split gives the same table.
+    """
     from devpulse.operators.marts import FACT_PULL_REQUEST_COLUMNS
     from devpulse.sources.raw import read_raw
 
@@ -88,9 +93,12 @@ def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: War
     order = ["_extracted_at", "updated_at", "_contents"]
     out_cols = FACT_PULL_REQUEST_COLUMNS + ["_extracted_at"]
     columns = ["pr_id", *order, *[c for c in out_cols if c != "pr_id" and c not in order]]
-    days = [r[0] for r in raw.select(F.col("_extracted_at").cast("date")).distinct().orderBy(1).collect()]
-    for day in days:
-        batch = raw.where(F.col("_extracted_at").cast("date") == F.lit(day))
+    if by_landing_day:
+        days = [r[0] for r in raw.select(F.col("_extracted_at").cast("date")).distinct().orderBy(1).collect()]
+        batches = [raw.where(F.col("_extracted_at").cast("date") == F.lit(day)) for day in days]
+    else:
+        batches = [raw]
+    for batch in batches:
         staged = staging.stg_pull_requests(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
         facts = staged.withColumn("total_changes", churn_total("additions", "deletions")).withColumn(
             "net_changes", churn_net("additions", "deletions")

@@ -55,3 +55,15 @@ def test_partitioned_commits_round_trip(spark, odd_dir):
     facts = jobs.fact_commits(spark, odd_dir)
     want = rows(facts.groupBy(F.trunc(F.col("commit_author_date").cast("date"), "month").alias("m")).count())
     assert_same_rows(jobs.partitioned_fact_commits(spark, odd_dir), want)
+
+
+def test_fact_upsert_any_split_gives_same_table(spark, odd_dir):
+    import tempfile
+
+    from devpulse.sources.catalog import Warehouse
+
+    once = rows(streaming.fact_pull_requests_upsert(spark, odd_dir, warehouse=Warehouse(spark, tempfile.mkdtemp(prefix="run-a-"))))
+    daily = streaming.fact_pull_requests_upsert(
+        spark, odd_dir, warehouse=Warehouse(spark, tempfile.mkdtemp(prefix="run-b-")), by_landing_day=True
+    )
+    assert_same_rows(daily, once)
