@@ -208,3 +208,70 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the checks, over the marts SQL.
+def _checks_sql(body: str) -> str:
+    from devpulse.operators.marts import MARTS_CTE_SQL
+
+    return MARTS_CTE_SQL + "\n" + body
+
+
+def _unique_sql() -> str:
+    parts = [
+        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS occurrences "
+        f"FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+        for m, cols in UNIQUE.items() for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _not_null_sql() -> str:
+    parts = [
+        f"SELECT '{m}' AS model, '{c}' AS column_name, count(CASE WHEN {c} IS NULL THEN 1 END) AS null_rows FROM {m}"
+        for m, cols in NOT_NULL.items() for c in cols
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _accepted_sql() -> str:
+    parts = []
+    for m, spec in ACCEPTED.items():
+        for c, vals in spec.items():
+            listed = ", ".join(f"'{v}'" for v in vals)
+            parts.append(
+                f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows "
+                f"FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({listed}) GROUP BY {c}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+_ORPHANS = ("SELECT f.pr_id, f.author_id FROM fact_pull_requests f WHERE f.author_id IS NOT NULL "
+            "AND NOT EXISTS (SELECT 1 FROM dim_contributors d WHERE d.author_id = f.author_id)")
+
+CHECK_UNIQUE_KEYS_SQL = _checks_sql(_unique_sql())
+CHECK_NOT_NULL_COLUMNS_SQL = _checks_sql(_not_null_sql())
+CHECK_ACCEPTED_VALUES_SQL = _checks_sql(_accepted_sql())
+CHECK_RELATIONSHIPS_SQL = _checks_sql(_ORPHANS)
+CHECK_SUITE_SQL = _checks_sql(
+    "SELECT * FROM ("
+    "SELECT model, column_name, 'unique' AS check_name, count(*) AS failures FROM (" + _unique_sql() + ") GROUP BY 1, 2"
+    "\nUNION ALL\nSELECT model, column_name, 'not_null', null_rows FROM (" + _not_null_sql() + ")"
+    "\nUNION ALL\nSELECT model, column_name, 'accepted_values', count(*) FROM (" + _accepted_sql() + ") GROUP BY 1, 2"
+    "\nUNION ALL\nSELECT 'fact_pull_requests', 'author_id', 'relationships', count(*) FROM (" + _ORPHANS + ")"
+    ")"
+)
+
+
+def range_checks_sql(max_lines: int = 500000) -> str:
+    parts = []
+    for model, key in (("fact_pull_requests", "CAST(pr_id AS VARCHAR)"), ("fact_commits", "commit_sha")):
+        for c in ("additions", "deletions", "total_changes"):
+            parts.append(
+                f"SELECT '{model}' AS model, {key} AS record_key, '{c}' AS column_name, CAST({c} AS BIGINT) AS value "
+                f"FROM {model} WHERE {c} IS NOT NULL AND ({c} < 0 OR {c} > {max_lines})"
+            )
+    return _checks_sql("\nUNION ALL\n".join(parts))
+
+
+RANGE_CHECKS_SQL = range_checks_sql()

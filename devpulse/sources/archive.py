@@ -139,3 +139,66 @@ def landed_records(pages: DataFrame, details: DataFrame, entity: str, max_pages:
         return issue_pr_exclude(listed).select("run_id", "contents")
     d = details.where(F.col("entity") == entity)
     return detail_lookup(listed, d).select("run_id", "contents")
+
+
+# Reference SQL (DuckDB) for the archive operators with the default page cap
+# of 10, over api_pages and api_details registered under their own names.
+_ARCHIVE_CTE = """
+WITH terminal AS (
+  SELECT run_id, entity,
+    min(CASE WHEN status = 422 OR (status = 200 AND json_array_length(body) = 0) THEN page END) AS terminal_page
+  FROM api_pages GROUP BY run_id, entity
+),
+accepted AS (
+  SELECT p.run_id, p.entity, p.page, p.body
+  FROM api_pages p JOIN terminal t ON p.run_id = t.run_id AND p.entity = t.entity
+  WHERE p.page BETWEEN 1 AND 10 AND (t.terminal_page IS NULL OR p.page < t.terminal_page)
+    AND p.status = 200 AND json_array_length(p.body) > 0
+),
+exploded AS (
+  SELECT a.run_id, a.entity, a.page, CAST(i + 1 AS INTEGER) AS position,
+    json_extract(a.body, '$[' || i || ']') AS elem
+  FROM accepted a, range(CAST(json_array_length(a.body) AS BIGINT)) r(i)
+),
+listed AS (
+  SELECT run_id, entity, page, position,
+    CASE WHEN entity = 'pull_requests' THEN json_extract_string(elem, '$.number')
+         WHEN entity = 'commits' THEN json_extract_string(elem, '$.sha') END AS key,
+    CAST(elem AS VARCHAR) AS contents
+  FROM exploded
+),
+looked AS (
+  SELECT l.run_id, l.entity, l.page, l.position, l.key, d.status, d.body, d.run_id IS NOT NULL AS has_detail_row
+  FROM listed l LEFT JOIN api_details d ON d.run_id = l.run_id AND d.entity = l.entity AND d.key = l.key
+  WHERE l.entity IN ('pull_requests', 'commits')
+),
+kept_issues AS (
+  SELECT run_id, page, position, contents FROM listed
+  WHERE entity = 'issues' AND NOT list_contains(json_keys(contents), 'pull_request')
+)
+"""
+
+PAGE_ACCEPT_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, page, body FROM accepted"
+PAGE_EXPLODE_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, page, position, key, contents FROM listed"
+DETAIL_LOOKUP_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, key, body AS contents FROM looked WHERE status = 200"
+DETAIL_SKIPPED_KEYS_SQL = _ARCHIVE_CTE + """
+SELECT run_id, entity, page, position, key, status, has_detail_row FROM looked WHERE status IS DISTINCT FROM 200"""
+ISSUE_PR_EXCLUDE_SQL = _ARCHIVE_CTE + "SELECT * FROM kept_issues"
+INGEST_SUMMARY_SQL = _ARCHIVE_CTE + """
+SELECT c.run_id, c.entity,
+  CASE WHEN c.entity = 'issues' THEN (SELECT count(*) FROM kept_issues k WHERE k.run_id = c.run_id)
+       ELSE (SELECT count(*) FROM looked l WHERE l.run_id = c.run_id AND l.entity = c.entity AND l.status = 200) END AS extracted,
+  CASE WHEN c.entity = 'issues' THEN 0
+       ELSE (SELECT count(*) FROM looked l WHERE l.run_id = c.run_id AND l.entity = c.entity AND l.status IS DISTINCT FROM 200) END AS skipped
+FROM (SELECT DISTINCT run_id, entity FROM api_pages) c"""
+CRAWL_PAGE_REPORT_SQL = _ARCHIVE_CTE + """
+SELECT p.run_id, p.entity, count(*) AS pages,
+  count(CASE WHEN p.status IS NULL OR p.status NOT IN (200, 422) THEN 1 END) AS failed_pages,
+  CAST(min(t.terminal_page) AS INTEGER) AS terminal_page,
+  count(CASE WHEN p.page > t.terminal_page THEN 1 END) AS pages_after_terminal,
+  count(CASE WHEN p.page BETWEEN 1 AND 10 AND (t.terminal_page IS NULL OR p.page < t.terminal_page)
+    AND p.status = 200 AND json_array_length(p.body) > 0 THEN 1 END) AS accepted_pages,
+  CAST(coalesce(sum(CASE WHEN p.page BETWEEN 1 AND 10 AND (t.terminal_page IS NULL OR p.page < t.terminal_page)
+    AND p.status = 200 AND json_array_length(p.body) > 0 THEN json_array_length(p.body) END), 0) AS BIGINT) AS listed_elements
+FROM api_pages p JOIN terminal t ON p.run_id = t.run_id AND p.entity = t.entity
+GROUP BY p.run_id, p.entity"""
