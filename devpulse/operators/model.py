@@ -53,11 +53,12 @@ def merge_features(latest_prs: DataFrame) -> DataFrame:
     )
 
 
-def fit_merge_model(train: DataFrame, reg: float = 0.01):
+def fit_merge_model(train: DataFrame, reg: float = 0.01, max_iter: int = 25, tol: float = 1e-4):
+    """Fit the scaler and logistic regression; each optimiser step is one distributed pass."""
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter, tol=tol),
     ]
     return Pipeline(stages=stages).fit(train)
 
