@@ -583,3 +583,42 @@ BASE_BRANCH_MONTHLY_SQL = _report_sql("""
 SELECT CAST(date_trunc('month', created_at) AS DATE) AS date_month, base_branch, count(*) AS opened,
   count(CASE WHEN is_merged THEN 1 END) AS merged, avg(additions + deletions) AS avg_total_changes
 FROM latest_pull_requests WHERE created_at IS NOT NULL GROUP BY 1, 2""")
+
+
+def knowledge_concentration_monthly(latest_commits: DataFrame) -> DataFrame:
+    """Per month: authors, lines touched, and the bus factor of linked commit authors.
+
+    ``bus_factor`` is the fewest authors whose lines touched (NULL as 0) reach
+    at least half of the month's total, taking authors from the largest down
+    (ties by author id); ``top_author_share`` is the largest author's share.
+    Months with no lines touched have a NULL bus factor and share.
+    """
+    per_author = (
+        latest_commits.where(F.col("github_author_id").isNotNull() & F.col("commit_author_date").isNotNull())
+        .groupBy(month_start("commit_author_date").alias("date_month"), F.col("github_author_id").alias("author_id"))
+        .agg(F.sum(F.coalesce(F.col("total_changes"), F.lit(0))).cast("bigint").alias("lines"))
+    )
+    totals = per_author.groupBy("date_month").agg(
+        F.count(F.lit(1)).alias("authors"),
+        F.sum("lines").alias("lines_touched"),
+        F.max("lines").alias("_top"),
+    )
+    ranked = per_author.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum("lines").over(
+                Window.partitionBy("date_month").orderBy(F.desc("lines"), F.asc("author_id"))
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).withColumn("_rank", F.row_number().over(Window.partitionBy("date_month").orderBy(F.desc("lines"), F.asc("author_id"))))
+    crossing = ranked.join(totals.select("date_month", "lines_touched"), "date_month").where(
+        (F.col("lines_touched") > 0) & (F.col("_before") * 2 < F.col("lines_touched"))
+        & ((F.col("_before") + F.col("lines")) * 2 >= F.col("lines_touched"))
+    ).select("date_month", F.col("_rank").cast("bigint").alias("bus_factor"))
+    out = totals.join(crossing, "date_month", "left")
+    return out.select(
+        "date_month", "authors", "lines_touched", "bus_factor",
+        ratio(F.col("_top"), F.col("lines_touched")).alias("top_author_share"),
+    )

@@ -380,13 +380,18 @@ def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine raw rows that cannot be staged into ``quality.raw_quarantine``."""
+    """Quarantine raw rows that cannot be staged into ``quality.raw_quarantine``.
+
+    Passing rows are published as views ``valid_raw_data_<entity>`` for staging.
+    """
     from devpulse.operators import monitoring
+    from devpulse.sources.raw import RAW_TABLES
 
     m = Models(spark, data_dir)
     failing = None
     for e, df in _raws(m).items():
-        f = monitoring.split_valid(df, e)[1]
+        passing, f = monitoring.split_valid(df, e)
+        publish_view(passing, f"valid_{RAW_TABLES[e]}")
         failing = f if failing is None else failing.unionByName(f)
     return Warehouse(spark).publish_table(failing, "quality", "raw_quarantine")
 
@@ -633,3 +638,11 @@ def partitioned_fact_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.streaming import jobs as streaming
 
     return streaming.partitioned_fact_commits(spark, data_dir)
+
+
+def knowledge_concentration_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly bus factor of commit authors by lines touched."""
+    from devpulse.operators import activity
+
+    commits = _latest(Models(spark, data_dir), commits=["github_author_id", "commit_author_date", "total_changes"])[1]
+    return activity.knowledge_concentration_monthly(commits)

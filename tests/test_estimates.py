@@ -65,3 +65,34 @@ def test_merge_model_beats_base_rate_on_held_out_prs(spark, sf001):
     assert acc >= max(base, 1 - base) - 0.02
     out = jobs.merge_likelihood_model(spark, sf001)
     assert out.where("merge_probability < 0 OR merge_probability > 1").count() == 0
+
+
+def test_knowledge_concentration_matches_brute_force(spark, odd_dir):
+    import collections
+
+    lc = jobs.latest_commits(spark, odd_dir).collect()
+    lines = collections.defaultdict(lambda: collections.defaultdict(int))
+    for r in lc:
+        if r.github_author_id is None or r.commit_author_date is None:
+            continue
+        m = r.commit_author_date.date().replace(day=1)
+        lines[m][r.github_author_id] += r.total_changes or 0
+    want = {}
+    for m, per in lines.items():
+        total = sum(per.values())
+        order = sorted(per.items(), key=lambda kv: (-kv[1], kv[0]))
+        bus, acc = None, 0
+        for i, (_, n) in enumerate(order, 1):
+            acc += n
+            if total > 0 and 2 * acc >= total:
+                bus = i
+                break
+        share = max(per.values()) / total if total > 0 else None
+        want[m] = (len(per), total, bus, share)
+    got = {r.date_month: (r.authors, r.lines_touched, r.bus_factor, r.top_author_share)
+           for r in jobs.knowledge_concentration_monthly(spark, odd_dir).collect()}
+    assert got.keys() == want.keys()
+    for m in want:
+        g, w = got[m], want[m]
+        assert g[:3] == w[:3]
+        assert (g[3] is None and w[3] is None) or abs(g[3] - w[3]) < 1e-12

@@ -82,3 +82,14 @@ def test_raw_row_counts_and_validation(spark, odd_dir):
         assert counts[t] == (len(mine), sum(1 for x in mine if x[2] is None))
     bad = jobs.raw_json_validate(spark, odd_dir).collect()
     assert sum(1 for r in bad if r.reason == "null_contents") == sum(1 for x in rows if x[2] is None)
+
+
+def test_validation_splits_every_row(spark):
+    from tests.fixtures import golden_docs, write_raw_dir
+
+    prs, commits, issues = golden_docs()
+    # Made-up broken rows for the test: malformed text, a missing key, a JSON null key.
+    d = write_raw_dir(prs + ["{bad", '{"number": 1}', '{"id": null}', None], commits, issues)
+    reasons = sorted(r.reason for r in jobs.raw_json_validate(spark, d).collect())
+    assert reasons == ["malformed_json", "missing_key", "missing_key", "null_contents"]
+    assert spark.table("valid_raw_data_pull_requests").count() == len(prs)
