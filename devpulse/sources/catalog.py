@@ -26,23 +26,32 @@ class Warehouse:
     def ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
 
-    def register(self, layer: str, name: str) -> None:
+    def register(self, layer: str, name: str, schema=None) -> None:
         """Point catalog entry ``layer.name`` at the stored folder."""
         self.ensure_layer(layer)
         full = f"{layer}.{name}"
         if self.spark.catalog.tableExists(full):
             self.spark.catalog.refreshTable(full)
+        elif schema is not None:
+            self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet", schema=schema)
         else:
             self.spark.catalog.createTable(full, path=self.path(layer, name), source="parquet")
 
     def publish_table(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``layer.name`` in full with ``df`` and return the stored table."""
+        """Replace ``layer.name`` in full with ``df`` and return the stored table.
+
+        The written frame's schema is reused for the catalog entry and the
+        read-back, so no footers are read just to rediscover it.
+        """
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        self.register(layer, name)
-        return self.table(layer, name)
+        if partition_by:
+            self.register(layer, name)
+            return self.table(layer, name)
+        self.register(layer, name, df.schema)
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))
