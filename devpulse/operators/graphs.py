@@ -1,10 +1,11 @@
 """Graph jobs over the commit history: identity resolution and ancestry depth.
 
 Both are iterative DataFrame algorithms. Each round is a few joins and
-aggregates; its result is checkpointed (reliable checkpoint in the cluster's
-checkpoint folder) so lineage stays one round deep and a lost executor
-recomputes one round only. The driver reads one count per round to detect
-convergence; no data passes through it.
+aggregates; round results are persisted and, every few rounds, written as a
+reliable checkpoint in the cluster's checkpoint folder, so lineage stays a
+few rounds deep and a lost executor recomputes at most those rounds. Spark's
+driver reads one count per round to detect convergence; no data passes
+through it.
 """
 
 from __future__ import annotations

@@ -137,6 +137,10 @@ def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehou
 # contributor_work kept current week by week
 
 WORK_FACT_COLUMNS = ["commit_sha", "author_id", "commit_author_date", "commit_type", "additions", "deletions", "total_changes"]
+RECEIVED_SCHEMA = (
+    "commit_sha string, author_id bigint, commit_author_date timestamp_ntz, commit_type string, "
+    "additions int, deletions int, total_changes int, _week date, _batch bigint"
+)
 
 
 def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -158,8 +162,14 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = {e: batch.where(F.col("_entity") == e).select("contents", "_extracted_at") for e in RAW_TABLES}
         stg_c = staging.stg_commits(part["commits"])
-        facts = marts.fact_commits(stg_c).select(*WORK_FACT_COLUMNS).withColumn("_batch", F.lit(batch_id))
-        write_partitions(facts, facts_path, ["_batch"])
+        facts = (
+            marts.fact_commits(stg_c).select(*WORK_FACT_COLUMNS)
+            .withColumn("_week", week_start("commit_author_date"))
+            .withColumn("_batch", F.lit(batch_id))
+            .checkpoint(eager=True)
+        )
+        # Partitions per (week, batch): a replayed batch overwrites only its own partitions.
+        write_partitions(facts, facts_path, ["_week", "_batch"])
 
         act = marts.activity_union(
             staging.stg_pull_requests(part["pull_requests"]), staging.stg_issues(part["issues"]), stg_c
@@ -176,14 +186,17 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
         all_keys = all_keys.checkpoint(eager=True)
         all_keys.write.mode("overwrite").parquet(keys_path)
 
-        received = spark.read.parquet(facts_path)
-        weeks = (
-            facts.select(week_start("commit_author_date").alias("date_week"))
-            .unionByName(received.join(changed, "author_id", "left_semi").select(week_start("commit_author_date").alias("date_week")))
-            .distinct()
-        )
-        rows = received.withColumn("_w", week_start("commit_author_date"))
-        affected = rows.join(weeks, rows["_w"].eqNullSafe(weeks["date_week"]), "left_semi").drop("_w", "_batch")
+        received = spark.read.schema(RECEIVED_SCHEMA).parquet(facts_path)
+        # Weeks holding new commits, or commits of accounts that gained a login or type.
+        weeks = facts.select("_week").unionByName(
+            received.join(changed, "author_id", "left_semi").select("_week")
+        ).distinct()
+        listed = [r[0] for r in weeks.collect()]
+        known = [w for w in listed if w is not None]
+        in_weeks = F.col("_week").isin(known) if known else F.lit(False)
+        if len(known) < len(listed):
+            in_weeks = in_weeks | F.col("_week").isNull()
+        affected = received.where(in_weeks).drop("_week", "_batch")
         dim = spark.read.parquet(keys_path).select("author_id", "author_login", user_type_class("author_type").alias("user_type"))
         result = kpis.contributor_work(affected, dim).checkpoint(eager=True)
         write_partitions(result, out_path, ["date_week"])

@@ -1,4 +1,7 @@
-"""Small hand-built inputs: raw JSON documents and archived API responses."""
+"""Small hand-built inputs: raw JSON documents and archived API responses.
+
+Every account, document and response here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ def full(n0):
     return json.dumps([{"number": n0 + i, "title": f"t{i}"} for i in range(3)])
 
 
+# A made-up error body, as a failed request returns one.
 ERR = json.dumps({"message": "Server Error"})
 
 

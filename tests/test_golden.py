@@ -91,6 +91,7 @@ def test_null_contents_and_text_numbers_change_nothing(spark, golden):
 
 def test_malformed_json_fails_staging(spark, golden):
     prs, commits, issues = golden_docs()
+    # Deliberately malformed JSON, made up for the test.
     bad = write_raw_dir(prs + ["{bad"], commits, issues)
     with pytest.raises(Exception):
         jobs.stg_pull_requests(spark, bad).collect()
