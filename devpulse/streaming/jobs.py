@@ -61,7 +61,8 @@ PR_LATEST_COLUMNS = [
 PR_ORDER = ["_extracted_at", "updated_at", "_contents"]
 
 
-def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Keep ``streams.pull_requests_latest`` at the latest snapshot of every pull request."""
     wh = warehouse or Warehouse(spark)
     tag = _source_tag(data_dir)
@@ -72,7 +73,7 @@ def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: W
         staged = staging.stg_pull_requests(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
         merge_into(spark, path, staged, "pr_id", PR_ORDER, columns)
 
-    _run(raw_stream(spark, data_dir, "pull_requests"), f"pr_upsert_{tag}",
+    _run(raw_stream(spark, data_dir, "pull_requests", files_per_batch), f"pr_upsert_{tag}",
          _progress(spark, "pull_requests_stream_upsert", path), handle)
     return spark.read.parquet(path).select(*PR_LATEST_COLUMNS)
 
@@ -116,7 +117,8 @@ COMMIT_APPEND_COLUMNS = [
 ]
 
 
-def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Append each commit sha once, from its first landing, to ``streams.commits_once``."""
     wh = warehouse or Warehouse(spark)
     tag = _source_tag(data_dir)
@@ -128,7 +130,7 @@ def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehou
         staged = staging.stg_commits(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
         append_new_keys(spark, path, staged, "commit_sha", order, columns)
 
-    _run(raw_stream(spark, data_dir, "commits"), f"commit_append_{tag}",
+    _run(raw_stream(spark, data_dir, "commits", files_per_batch), f"commit_append_{tag}",
          _progress(spark, "commits_stream_append", path), handle)
     return spark.read.parquet(path).select(*COMMIT_APPEND_COLUMNS)
 
@@ -143,7 +145,8 @@ RECEIVED_SCHEMA = (
 )
 
 
-def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                                 files_per_batch: int | None = None) -> DataFrame:
     """Maintain ``kpis.contributor_work_live`` from streams of all three raw tables.
 
     Per micro-batch: store its commit facts (partition per batch id, so a
@@ -156,7 +159,7 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
     root = wh.path("streams", f"contributor_work_{tag}")
     facts_path, keys_path, out_path = f"{root}/facts", f"{root}/identities", f"{root}/weeks"
 
-    streams = [raw_stream(spark, data_dir, e).withColumn("_entity", F.lit(e)) for e in RAW_TABLES]
+    streams = [raw_stream(spark, data_dir, e, files_per_batch).withColumn("_entity", F.lit(e)) for e in RAW_TABLES]
     stream = streams[0].unionByName(streams[1]).unionByName(streams[2])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
