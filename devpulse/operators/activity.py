@@ -622,3 +622,24 @@ def knowledge_concentration_monthly(latest_commits: DataFrame) -> DataFrame:
         "date_month", "authors", "lines_touched", "bus_factor",
         ratio(F.col("_top"), F.col("lines_touched")).alias("top_author_share"),
     )
+
+STALE_OPEN_PRS_SQL = _report_sql("""
+SELECT * FROM (SELECT pr_id, pr_number, author_login, created_at, updated_at,
+  date_diff('hour', updated_at, (SELECT max(_extracted_at) FROM raw_data_pull_requests)) AS hours_idle,
+  additions + deletions AS total_changes
+FROM latest_pull_requests WHERE pr_state = 'open' AND is_draft = false) WHERE hours_idle >= 720""")
+
+KNOWLEDGE_CONCENTRATION_MONTHLY_SQL = _report_sql("""
+SELECT * FROM (WITH a AS (
+  SELECT CAST(date_trunc('month', commit_author_date) AS DATE) AS date_month, github_author_id AS author_id,
+    CAST(sum(coalesce(total_changes, 0)) AS BIGINT) AS lines
+  FROM latest_commits WHERE github_author_id IS NOT NULL AND commit_author_date IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER w AS rk, coalesce(sum(lines) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+    sum(lines) OVER (PARTITION BY date_month) AS total
+  FROM a WINDOW w AS (PARTITION BY date_month ORDER BY lines DESC, author_id)
+)
+SELECT date_month, count(*) AS authors, CAST(sum(lines) AS BIGINT) AS lines_touched,
+  CAST(min(CASE WHEN total > 0 AND 2 * before < total AND 2 * (before + lines) >= total THEN rk END) AS BIGINT) AS bus_factor,
+  CAST(max(lines) AS DOUBLE) / NULLIF(sum(lines), 0) AS top_author_share
+FROM r GROUP BY date_month)""")

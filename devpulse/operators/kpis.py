@@ -390,3 +390,51 @@ GROUP BY week_opened, author_login, staleness
 
 
 WIP_TRACKING_SQL = wip_tracking_sql()
+
+
+LAST_PR_LANDING_SQL = "(SELECT max(_extracted_at) FROM raw_data_pull_requests)"
+
+CONTRIBUTOR_IMPACT_WEEKLY_SQL = _kpi_sql("""
+impact_rows AS (
+  SELECT CAST(date_trunc('week', f.created_at) AS DATE) AS date_week, d.author_login AS active_developer,
+    f.is_merged, f.additions, f.deletions, f.total_changes, f.net_changes, f.changed_files
+  FROM fact_pull_requests f LEFT JOIN dim_contributors d ON f.author_id = d.author_id
+  WHERE f.is_draft = false AND d.user_type IS DISTINCT FROM 'non-user'
+),
+impact_groups AS (
+  SELECT date_week, active_developer, count(*) AS total_prs,
+    count(CASE WHEN is_merged THEN 1 END) AS merged_prs,
+    CAST(sum(additions) AS BIGINT) AS total_additions, CAST(sum(deletions) AS BIGINT) AS total_deletions,
+    CAST(sum(total_changes) AS BIGINT) AS total_lines_touched, CAST(sum(net_changes) AS BIGINT) AS total_net_lines,
+    CAST(sum(changed_files) AS BIGINT) AS total_changed_files,
+    round(avg(total_changes) * 100) / 100 AS avg_lines_per_pr
+  FROM impact_rows GROUP BY date_week, active_developer
+),
+impact_weeks AS (
+  SELECT date_week, sum(total_changes) AS t, count(DISTINCT active_developer) AS d FROM impact_rows GROUP BY date_week
+)
+SELECT g.*, round(CAST(w.t AS DOUBLE) / NULLIF(w.d, 0) * 100) / 100 AS overall_weekly_avg
+FROM impact_groups g JOIN impact_weeks w ON g.date_week IS NOT DISTINCT FROM w.date_week
+""")
+
+WIP_TRACKING_AS_OF_SQL = wip_tracking_sql().replace(
+    "date_diff('hour', f.created_at, f.updated_at)", f"date_diff('hour', f.updated_at, {LAST_PR_LANDING_SQL})"
+)
+
+CONTRIBUTOR_WORK_BY_REPO_SQL = _kpi_sql("""
+work_rows AS (
+  SELECT nullif(regexp_extract(s.html_url, '^[^:/?#]+://[^/?#]*/([^/?#]+/[^/?#]+)', 1), '') AS repo,
+    CAST(date_trunc('week', s.commit_author_date) AS DATE) AS date_week, d.author_login AS active_developer,
+    s.commit_sha, CASE WHEN s.github_author_id = s.github_committer_id THEN 'local' ELSE 'web-based' END AS commit_type,
+    s.additions, s.deletions, s.total_changes
+  FROM stg_commits s LEFT JOIN dim_contributors d ON s.github_author_id = d.author_id
+  WHERE d.user_type IS DISTINCT FROM 'non-user'
+)
+SELECT repo, date_week, active_developer, count(*) AS total_commits,
+  count(DISTINCT CASE WHEN commit_type = 'local' THEN commit_sha END) AS local_commits,
+  count(DISTINCT CASE WHEN commit_type = 'web-based' THEN commit_sha END) AS web_commits,
+  CAST(sum(additions) AS BIGINT) AS total_additions, CAST(sum(deletions) AS BIGINT) AS total_deletions,
+  CAST(sum(total_changes) AS BIGINT) AS total_lines_touched, CAST(sum(additions - deletions) AS BIGINT) AS total_net_lines,
+  round(avg(total_changes) * 100) / 100 AS avg_lines_per_commit
+FROM work_rows GROUP BY repo, date_week, active_developer
+""")

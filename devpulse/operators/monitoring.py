@@ -166,3 +166,40 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the monitoring reports over the raw tables.
+def _keyed_sql() -> str:
+    parts = []
+    for e, (path, numeric, _) in RECORD_KEYS.items():
+        key = f"contents->>'{path}'"
+        key = f"CAST(TRY_CAST({key} AS BIGINT) AS VARCHAR)" if numeric else key
+        parts.append(
+            f"SELECT '{e}' AS entity, '{TABLE_NAMES[e]}' AS table_name, "
+            f"CASE WHEN contents IS NOT NULL THEN {key} END AS record_key, contents, _extracted_at FROM {TABLE_NAMES[e]}"
+        )
+    return "WITH keyed AS (\n" + "\nUNION ALL\n".join(parts) + "\n)\n"
+
+
+RAW_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) - count(contents) AS null_contents FROM {t}"
+    for t in TABLE_NAMES.values()
+)
+
+DUPLICATE_LANDINGS_SQL = _keyed_sql() + """
+SELECT entity, record_key, count(*) AS landings, count(DISTINCT contents) AS versions,
+  min(_extracted_at) AS first_extracted_at, max(_extracted_at) AS last_extracted_at
+FROM keyed WHERE record_key IS NOT NULL GROUP BY entity, record_key HAVING count(*) > 1"""
+
+LANDING_BATCHES_SQL = _keyed_sql() + """
+, days AS (
+  SELECT table_name, CAST(_extracted_at AS DATE) AS landing_date, count(*) AS rows,
+    count(*) - count(contents) AS null_contents, count(DISTINCT record_key) AS records
+  FROM keyed GROUP BY 1, 2
+), firsts AS (
+  SELECT table_name, landing_date, count(*) AS new_records FROM (
+    SELECT table_name, record_key, min(CAST(_extracted_at AS DATE)) AS landing_date
+    FROM keyed WHERE record_key IS NOT NULL GROUP BY 1, 2) GROUP BY 1, 2
+)
+SELECT d.table_name, d.landing_date, d.rows, d.null_contents, d.records, coalesce(f.new_records, 0) AS new_records
+FROM days d LEFT JOIN firsts f USING (table_name, landing_date)"""

@@ -485,7 +485,12 @@ def fact_pr_count(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.sources.catalog import table_query
 
     fact_pull_requests(spark, data_dir)
-    return table_query(spark, "SELECT count(*) AS row_count FROM marts.fact_pull_requests")
+    return table_query(spark, FACT_PR_COUNT_SQL)
+
+
+# The ad hoc count, as written against the published table (and, over the raw table, in DuckDB).
+FACT_PR_COUNT_SQL = "SELECT count(*) AS row_count FROM marts.fact_pull_requests"
+FACT_PR_COUNT_RAW_SQL = "SELECT count(*) AS row_count FROM raw_data_pull_requests WHERE contents IS NOT NULL"
 
 
 # ---------------------------------------------------------------------------
