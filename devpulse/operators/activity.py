@@ -643,3 +643,36 @@ SELECT date_month, count(*) AS authors, CAST(sum(lines) AS BIGINT) AS lines_touc
   CAST(min(CASE WHEN total > 0 AND 2 * before < total AND 2 * (before + lines) >= total THEN rk END) AS BIGINT) AS bus_factor,
   CAST(max(lines) AS DOUBLE) / NULLIF(sum(lines), 0) AS top_author_share
 FROM r GROUP BY date_month)""")
+
+CONTRIBUTOR_RETENTION_COHORTS_SQL = _report_sql("""
+SELECT * FROM (WITH c AS (
+  SELECT author_id, CAST(date_trunc('month', first_activity_at) AS DATE) AS cohort_month
+  FROM dim_contributors_latest WHERE first_activity_at IS NOT NULL
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+last AS (SELECT CAST(date_trunc('month', max(activity_at)) AS DATE) AS m FROM activity_union),
+grid AS (
+  SELECT s.cohort_month, s.cohort_size, CAST(k AS INTEGER) AS months_since
+  FROM sizes s, last, range(0, date_diff('month', s.cohort_month, last.m) + 1) r(k)
+), act AS (
+  SELECT DISTINCT author_id, CAST(date_trunc('month', activity_at) AS DATE) AS m
+  FROM activity_union WHERE author_id IS NOT NULL AND activity_at IS NOT NULL
+), counts AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since, count(*) AS active
+  FROM act a JOIN c USING (author_id) GROUP BY 1, 2
+)
+SELECT g.cohort_month, g.months_since, g.cohort_size, coalesce(n.active, 0) AS active,
+  coalesce(n.active, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN counts n USING (cohort_month, months_since))""")
+
+PR_SIZE_STALENESS_CORRELATION_SQL = _report_sql("""
+SELECT * FROM (WITH r AS (
+  SELECT l.size_class, CAST(p.additions + p.deletions AS DOUBLE) AS x, CAST(l.hours_to_update AS DOUBLE) AS y
+  FROM pr_lifecycle_hours l JOIN latest_pull_requests p USING (pr_id)
+  WHERE p.pr_state = 'open' AND p.is_draft = false AND p.additions + p.deletions IS NOT NULL AND l.hours_to_update IS NOT NULL
+), s AS (
+  SELECT 'all' AS scope, * FROM r UNION ALL SELECT size_class, * FROM r
+)
+SELECT scope, count(*) AS pairs,
+  CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS pearson_r,
+  avg(x) AS avg_lines, avg(y) AS avg_hours
+FROM s GROUP BY scope)""")

@@ -203,3 +203,40 @@ LANDING_BATCHES_SQL = _keyed_sql() + """
 )
 SELECT d.table_name, d.landing_date, d.rows, d.null_contents, d.records, coalesce(f.new_records, 0) AS new_records
 FROM days d LEFT JOIN firsts f USING (table_name, landing_date)"""
+
+
+def _activity_sql(body: str) -> str:
+    from devpulse.operators.latest import _latest_sql
+
+    return _latest_sql(body)
+
+
+LOGIN_RENAMES_SQL = _activity_sql("""
+SELECT * FROM (WITH a AS (
+  SELECT author_id, author_login, activity_at FROM activity_union WHERE author_id IS NOT NULL AND author_login IS NOT NULL
+)
+SELECT author_id, list_sort(list(DISTINCT author_login)) AS logins, count(DISTINCT author_login) AS login_count,
+  arg_min(author_login, struct_pack(t := activity_at, l := author_login)) FILTER (WHERE activity_at IS NOT NULL) AS first_seen_login,
+  arg_max(author_login, struct_pack(t := activity_at, l := author_login)) FILTER (WHERE activity_at IS NOT NULL) AS last_seen_login
+FROM a GROUP BY author_id HAVING count(DISTINCT author_login) >= 2)""")
+
+LATE_ARRIVALS_SQL = _keyed_sql().replace("WITH keyed AS (", "WITH keyed0 AS (", 1) + """
+, keyed AS (
+  SELECT k.entity, k.record_key, k._extracted_at, CAST(k._extracted_at AS DATE) AS d,
+    TRY_CAST(CASE WHEN k.entity = 'commits' THEN k.contents->>'$.commit.committer.date' ELSE k.contents->>'$.updated_at' END AS TIMESTAMP) AS event_time
+  FROM keyed0 k WHERE k.contents IS NOT NULL AND k.record_key IS NOT NULL
+), valid AS (SELECT * FROM keyed WHERE event_time IS NOT NULL),
+firsts AS (
+  SELECT v.entity, v.record_key, v._extracted_at, v.d, max(v.event_time) AS event_time
+  FROM valid v JOIN (SELECT entity, record_key, min(_extracted_at) AS f FROM valid GROUP BY 1, 2) m
+    ON v.entity = m.entity AND v.record_key = m.record_key AND v._extracted_at = m.f
+  GROUP BY 1, 2, 3, 4
+), per_day AS (SELECT entity, d, max(event_time) AS day_max FROM valid GROUP BY 1, 2),
+marks AS (
+  SELECT entity, d, max(day_max) OVER (PARTITION BY entity ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM per_day
+)
+SELECT f.entity, f.record_key, f._extracted_at AS extracted_at, f.event_time, m.watermark,
+  CAST(floor(epoch(m.watermark - f.event_time) / 3600) AS BIGINT) AS lag_hours
+FROM firsts f JOIN marks m ON f.entity = m.entity AND f.d = m.d
+WHERE f.event_time < m.watermark"""

@@ -231,3 +231,28 @@ def partitioned_fact_commits(spark: SparkSession, data_dir: str, warehouse: Ware
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("commit_month").cast("date").alias("commit_month"), "rows")
     )
+
+
+# Reference SQL (DuckDB): each maintained table ends equal to a batch definition.
+def _end_state_sql(body: str) -> str:
+    from devpulse.operators.latest import _latest_sql
+
+    return _latest_sql(body)
+
+
+PULL_REQUESTS_STREAM_UPSERT_SQL = _end_state_sql("SELECT " + ", ".join(PR_LATEST_COLUMNS) + " FROM latest_pull_requests")
+
+FACT_PULL_REQUESTS_UPSERT_SQL = _end_state_sql("""
+SELECT pr_id, pr_number, pr_title, pr_state, is_draft, author_id, created_at, updated_at, closed_at, merged_at,
+  merge_commit_sha, is_merged, comment_count, review_comment_count, commit_count, additions, deletions,
+  additions + deletions AS total_changes, additions - deletions AS net_changes, changed_files, base_branch, _extracted_at
+FROM latest_pull_requests""")
+
+COMMITS_STREAM_APPEND_SQL = _end_state_sql("""
+SELECT """ + ", ".join(COMMIT_APPEND_COLUMNS) + """ FROM (
+  SELECT *, row_number() OVER (PARTITION BY commit_sha ORDER BY _extracted_at, contents) AS _rn
+  FROM stg_commits_c WHERE commit_sha IS NOT NULL) WHERE _rn = 1""")
+
+PARTITIONED_FACT_COMMITS_SQL = _end_state_sql("""
+SELECT CAST(date_trunc('month', commit_author_date) AS DATE) AS commit_month, count(*) AS rows
+FROM fact_commits GROUP BY 1""")

@@ -4,6 +4,7 @@ import pytest
 
 from devpulse.operators import activity, kpis, monitoring
 from devpulse.plans import jobs
+from devpulse.streaming import jobs as streaming
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -25,3 +26,24 @@ def test_matches_reference_sql(spark, request, where, name, sql):
     data = request.getfixturevalue(where)
     con = request.getfixturevalue("duck001" if where == "sf001" else "duck_odd")
     assert_matches_sql(getattr(jobs, name)(spark, data), con, sql)
+
+
+MORE = [
+    ("contributor_retention_cohorts", activity.CONTRIBUTOR_RETENTION_COHORTS_SQL),
+    ("pr_size_staleness_correlation", activity.PR_SIZE_STALENESS_CORRELATION_SQL),
+    ("login_renames", monitoring.LOGIN_RENAMES_SQL),
+    ("late_arrivals", monitoring.LATE_ARRIVALS_SQL),
+    ("pull_requests_stream_upsert", streaming.PULL_REQUESTS_STREAM_UPSERT_SQL),
+    ("fact_pull_requests_upsert", streaming.FACT_PULL_REQUESTS_UPSERT_SQL),
+    ("commits_stream_append", streaming.COMMITS_STREAM_APPEND_SQL),
+    ("partitioned_fact_commits", streaming.PARTITIONED_FACT_COMMITS_SQL),
+    ("contributor_work_incremental", kpis.CONTRIBUTOR_WORK_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_more_match_reference_sql(spark, request, where, name, sql):
+    data = request.getfixturevalue(where)
+    con = request.getfixturevalue("duck001" if where == "sf001" else "duck_odd")
+    assert_matches_sql(getattr(jobs, name)(spark, data), con, sql)
