@@ -240,3 +240,19 @@ SELECT f.entity, f.record_key, f._extracted_at AS extracted_at, f.event_time, m.
   CAST(floor(epoch(m.watermark - f.event_time) / 3600) AS BIGINT) AS lag_hours
 FROM firsts f JOIN marks m ON f.entity = m.entity AND f.d = m.d
 WHERE f.event_time < m.watermark"""
+
+
+def _validate_sql() -> str:
+    parts = []
+    for e, (path, _, _) in RECORD_KEYS.items():
+        parts.append(
+            f"SELECT '{e}' AS source, contents, _extracted_at, CASE "
+            "WHEN contents IS NULL THEN 'null_contents' "
+            "WHEN NOT coalesce(json_valid(contents), false) THEN 'malformed_json' "
+            "WHEN json_type(contents) <> 'OBJECT' THEN 'malformed_json' "
+            f"WHEN contents->>'{path}' IS NULL THEN 'missing_key' END AS reason FROM {TABLE_NAMES[e]}"
+        )
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE reason IS NOT NULL"
+
+
+RAW_JSON_VALIDATE_SQL = _validate_sql()

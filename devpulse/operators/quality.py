@@ -275,3 +275,15 @@ def range_checks_sql(max_lines: int = 500000) -> str:
 
 
 RANGE_CHECKS_SQL = range_checks_sql()
+
+
+def _declared_values_sql() -> str:
+    rows = ", ".join(f"({i}, '{m}', '{c}', '{k}')" for i, (m, c, k) in enumerate(declared_checks()))
+    return f"SELECT * FROM (VALUES {rows}) AS t(ord, model, column_name, check_name)"
+
+
+CHECK_SUITE_FULL_SQL = _checks_sql(
+    "SELECT d.model, d.column_name, d.check_name, CAST(coalesce(f.failures, 0) AS BIGINT) AS failures, "
+    "'error' AS severity, coalesce(f.failures, 0) = 0 AS passed FROM (" + _declared_values_sql() + ") d "
+    "LEFT JOIN (" + CHECK_SUITE_SQL[len(_checks_sql("")):] + ") f USING (model, column_name, check_name)"
+)

@@ -54,3 +54,28 @@ def transform_build(spark: SparkSession, models, warehouse: Warehouse | None = N
     for name, df in kpi_frames.items():
         report.append(("kpis", name, "table", wh.publish_table(df, "kpis", name).count()))
     return spark.createDataFrame(report, BUILD_REPORT_SCHEMA)
+
+
+def transform_build_sql() -> str:
+    """Reference SQL (DuckDB) for the build report: the row count of every published object."""
+    from devpulse.operators import kpis, marts, staging
+
+    objects = [
+        ("staging", "stg_pull_requests", "view", staging.STG_PULL_REQUESTS_SQL),
+        ("staging", "stg_commits", "view", staging.STG_COMMITS_SQL),
+        ("staging", "stg_issues", "view", staging.STG_ISSUES_SQL),
+        ("marts", "dim_contributors", "table", marts.DIM_CONTRIBUTORS_SQL),
+        ("marts", "fact_pull_requests", "table", marts.FACT_PULL_REQUESTS_SQL),
+        ("marts", "fact_commits", "table", marts.FACT_COMMITS_SQL),
+        ("kpis", "contributor_impact", "table", kpis.CONTRIBUTOR_IMPACT_SQL),
+        ("kpis", "contributor_work", "table", kpis.CONTRIBUTOR_WORK_SQL),
+        ("kpis", "cycle_time_by_author", "table", kpis.CYCLE_TIME_BY_AUTHOR_SQL),
+        ("kpis", "wip_tracking", "table", kpis.WIP_TRACKING_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS name, '{kind}' AS kind, (SELECT count(*) FROM ({sql})) AS row_count"
+        for layer, name, kind, sql in objects
+    )
+
+
+TRANSFORM_BUILD_SQL = transform_build_sql()

@@ -202,3 +202,11 @@ SELECT p.run_id, p.entity, count(*) AS pages,
     AND p.status = 200 AND json_array_length(p.body) > 0 THEN json_array_length(p.body) END), 0) AS BIGINT) AS listed_elements
 FROM api_pages p JOIN terminal t ON p.run_id = t.run_id AND p.entity = t.entity
 GROUP BY p.run_id, p.entity"""
+
+_DEFAULT_LOAD = "(SELECT max(fetched_at) FROM api_pages)"
+INGEST_PULL_REQUESTS_SQL = _ARCHIVE_CTE + f"""
+SELECT body AS contents, {_DEFAULT_LOAD} AS _extracted_at FROM looked WHERE entity = 'pull_requests' AND status = 200"""
+INGEST_COMMITS_SQL = _ARCHIVE_CTE + f"""
+SELECT body AS contents, {_DEFAULT_LOAD} AS _extracted_at FROM looked WHERE entity = 'commits' AND status = 200"""
+INGEST_ISSUES_SQL = _ARCHIVE_CTE + f"SELECT contents, {_DEFAULT_LOAD} AS _extracted_at FROM kept_issues"
+EXTRACTION_RUN_SQL = INGEST_SUMMARY_SQL

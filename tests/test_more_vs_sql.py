@@ -2,7 +2,9 @@
 
 import pytest
 
-from devpulse.operators import activity, kpis, monitoring
+from devpulse.operators import activity, kpis, monitoring, quality
+from devpulse.plans import build
+from devpulse.sources import archive
 from devpulse.plans import jobs
 from devpulse.streaming import jobs as streaming
 from tests.compare import assert_matches_sql
@@ -47,3 +49,22 @@ def test_more_match_reference_sql(spark, request, where, name, sql):
     data = request.getfixturevalue(where)
     con = request.getfixturevalue("duck001" if where == "sf001" else "duck_odd")
     assert_matches_sql(getattr(jobs, name)(spark, data), con, sql)
+
+
+LAST = [
+    ("ingest_pull_requests", archive.INGEST_PULL_REQUESTS_SQL, ()),
+    ("ingest_commits", archive.INGEST_COMMITS_SQL, ()),
+    ("ingest_issues", archive.INGEST_ISSUES_SQL, ("contents",)),
+    ("extraction_run", archive.EXTRACTION_RUN_SQL, ()),
+    ("check_suite", quality.CHECK_SUITE_FULL_SQL, ()),
+    ("raw_json_validate", monitoring.RAW_JSON_VALIDATE_SQL, ()),
+    ("transform_build", build.TRANSFORM_BUILD_SQL, ()),
+]
+
+
+@pytest.mark.parametrize("name,sql,json_cols", LAST, ids=[c[0] for c in LAST])
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_last_match_reference_sql(spark, request, where, name, sql, json_cols):
+    data = request.getfixturevalue(where)
+    con = request.getfixturevalue("duck001" if where == "sf001" else "duck_odd")
+    assert_matches_sql(getattr(jobs, name)(spark, data), con, sql, json_cols)
