@@ -1,11 +1,12 @@
 """Graph jobs over the commit history: identity resolution and ancestry depth.
 
 Both are iterative DataFrame algorithms. Each round is a few joins and
-aggregates; round results are persisted and, every few rounds, written as a
-reliable checkpoint in the cluster's checkpoint folder, so lineage stays a
-few rounds deep and a lost executor recomputes at most those rounds. Spark's
-driver reads one count per round to detect convergence; no data passes
-through it.
+aggregates whose result is written as a reliable checkpoint in the cluster's
+checkpoint folder. A round reads the previous state more than once, so
+without the cut its plan would grow geometrically; with it, plans and
+lineage stay one round deep and a lost executor recomputes one round only.
+Spark's driver reads one count per round to detect convergence; no data
+passes through it.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ def _cut(df: DataFrame) -> DataFrame:
 class _Rounds:
     """Materialise each round's state; a reliable checkpoint every ``every`` rounds.
 
-    Between checkpoints a round is persisted (memory, spilling to disk), so a
-    lost executor recomputes at most ``every`` rounds from the last checkpoint.
+    Between checkpoints a round is persisted (memory, spilling to disk). The
+    default checkpoints every round: measured on the commit graph, persisting
+    six rounds between checkpoints was twice as slow, as plan analysis grows
+    with every round that is not cut.
     """
 
-    def __init__(self, every: int = 6):
+    def __init__(self, every: int = 1):
         self.every = every
         self.n = 0
         self.held: list[DataFrame] = []
