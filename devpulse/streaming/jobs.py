@@ -2,9 +2,9 @@
 
 Raw tables grow by appended files, so they are read as file streams
 (``availableNow``: process everything present, then stop). Progress lives
-in a checkpoint under the cluster's checkpoint folder, keyed by job and
-source, and every micro-batch is applied idempotently, so a restart after a
-stop resumes with no loss and no double effect.
+in a streaming checkpoint kept inside the maintained table's folder, and
+every micro-batch is applied idempotently, so a restart after a stop resumes
+with no loss and no double effect.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import churn_net, churn_total, user_type_class, week_start
 from devpulse.functions.schemas import RAW_SCHEMA
 from devpulse.operators import kpis, marts, staging
-from devpulse.session import state_folder
 from devpulse.sources.catalog import Warehouse
 from devpulse.sources.raw import RAW_TABLES
 from devpulse.streaming.store import append_new_keys, merge_into, read_keyed, write_partitions
@@ -27,9 +26,14 @@ def _source_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _progress(spark: SparkSession, job: str, target: str) -> str:
-    """Progress folder of a stream, bound to the table it maintains."""
-    return state_folder(spark, f"{job}/{hashlib.sha1(target.encode()).hexdigest()[:16]}")
+def _progress(target: str) -> str:
+    """Progress folder of a stream, kept inside the table it maintains.
+
+    Readers skip ``_``-prefixed paths, and the targets are only ever written
+    by append or dynamic partition overwrite, so the progress and the table
+    live and die together: a table removed by hand restarts its stream.
+    """
+    return f"{target.rstrip('/')}/_progress"
 
 
 def raw_stream(spark: SparkSession, data_dir: str, entity: str, files_per_batch: int | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: W
         merge_into(spark, path, staged, "pr_id", PR_ORDER, columns)
 
     _run(raw_stream(spark, data_dir, "pull_requests", files_per_batch), f"pr_upsert_{tag}",
-         _progress(spark, "pull_requests_stream_upsert", path), handle)
+         _progress(path), handle)
     return spark.read.parquet(path).select(*PR_LATEST_COLUMNS)
 
 
@@ -131,7 +135,7 @@ def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehou
         append_new_keys(spark, path, staged, "commit_sha", order, columns)
 
     _run(raw_stream(spark, data_dir, "commits", files_per_batch), f"commit_append_{tag}",
-         _progress(spark, "commits_stream_append", path), handle)
+         _progress(path), handle)
     return spark.read.parquet(path).select(*COMMIT_APPEND_COLUMNS)
 
 
@@ -204,7 +208,7 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
         result = kpis.contributor_work(affected, dim).checkpoint(eager=True)
         write_partitions(result, out_path, ["date_week"])
 
-    _run(stream, f"work_incremental_{tag}", _progress(spark, "contributor_work_incremental", root), handle)
+    _run(stream, f"work_incremental_{tag}", _progress(root), handle)
     return spark.read.parquet(out_path).select(*kpis.WORK_COLUMNS)
 
 
