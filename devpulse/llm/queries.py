@@ -5,9 +5,13 @@ Every function takes a session and a folder that holds ``<table>.parquet`` and r
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.llm.near_duplicates import near_duplicates
+from devpulse.llm.storage import new_folder
+from devpulse.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +21,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return near_duplicates(_table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokenise all documents into files of ids and report each document as read back from them."""
+    path = new_folder(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, end_id=2)
+    return read_token_files(spark, path).drop("ids")
