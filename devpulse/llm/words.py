@@ -83,7 +83,7 @@ def text_blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) ->
         first = end
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of every word; a row bound always ends a word."""
     inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -97,7 +97,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) ->
     while done < len(starts):
         base = starts[done]
         upto = max(done + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
-        hashes[done:upto] = span_hashes(data[base:ends[upto - 1]], starts[done:upto] - base, ends[done:upto] - base)
+        hashes[done:upto] = span_hashes(data[base:ends[upto - 1]], starts[done:upto] - base, ends[done:upto] - base, fold)
         done = upto
     return starts, ends, hashes
 
