@@ -11,7 +11,6 @@ passes through it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,43 +25,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-class _Rounds:
-    """Materialise each round's state; a reliable checkpoint every ``every`` rounds.
-
-    Between checkpoints a round is persisted (memory, spilling to disk). The
-    default checkpoints every round: measured on the commit graph, persisting
-    six rounds between checkpoints was twice as slow, as plan analysis grows
-    with every round that is not cut.
-    """
-
-    def __init__(self, every: int = 1):
-        self.every = every
-        self.n = 0
-        self.held: list[DataFrame] = []
-
-    def step(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        if self.n % self.every == 0:
-            out = df.checkpoint(eager=True)
-            for old in self.held:
-                old.unpersist()
-            self.held = []
-            return out
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self.held.append(out)
-        return out
-
-    def release(self) -> None:
-        for old in self.held:
-            old.unpersist()
-        self.held = []
-
-
 # ---------------------------------------------------------------------------
 # Identity resolution
 
 
-def identity_resolution(latest_commits: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def identity_resolution(latest_commits: DataFrame) -> DataFrame:
     """People as connected components of the graph linking account ids and emails.
 
     Min-label propagation on the bipartite id-email graph: every email takes
@@ -77,20 +44,15 @@ def identity_resolution(latest_commits: DataFrame, max_rounds: int = 1000) -> Da
     emails = rows.select("email").distinct()
     edges = _cut(rows.where(F.col("id").isNotNull()).distinct())
     label = _cut(edges.groupBy("email").agg(F.min("id").alias("label")))
-    rounds = _Rounds()
-    for _ in range(max_rounds):
+    while True:
         id_label = edges.join(label, "email").groupBy("id").agg(F.min("label").alias("label"))
-        new = rounds.step(edges.join(id_label, "id").groupBy("email").agg(F.min("label").alias("label")))
+        new = _cut(edges.join(id_label, "id").groupBy("email").agg(F.min("label").alias("label")))
         changed = new.join(label.withColumnRenamed("label", "_old"), "email").where(
             F.col("label") != F.col("_old")
         ).count()
         label = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    label = _cut(label)
-    rounds.release()
     id_label = edges.join(label, "email").groupBy("id").agg(F.min("label").alias("label"))
     sizes_ids = id_label.groupBy("label").agg(F.count(F.lit(1)).alias("accounts"))
     sizes_emails = label.groupBy("label").agg(F.count(F.lit(1)).alias("emails"))
@@ -108,7 +70,7 @@ def identity_resolution(latest_commits: DataFrame, max_rounds: int = 1000) -> Da
 # Ancestry depth
 
 
-def commit_ancestry_depth(latest_commits: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def commit_ancestry_depth(latest_commits: DataFrame) -> DataFrame:
     """Longest path from each commit to a root, over parents present in the data.
 
     Two phases keep the number of rounds small:
@@ -151,16 +113,13 @@ def commit_ancestry_depth(latest_commits: DataFrame, max_rounds: int = 100000) -
         )
     )
     pending = state.where(~F.col("done")).count()
-    rounds = _Rounds()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         target = state.select(
             F.col("commit_sha").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("off").alias("_off"),
             F.col("done").alias("_done"),
         )
         jumped = state.join(target, "ptr", "left")
-        state = rounds.step(
+        state = _cut(
             jumped.select(
                 "commit_sha",
                 F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_ptr")).alias("ptr"),
@@ -173,7 +132,6 @@ def commit_ancestry_depth(latest_commits: DataFrame, max_rounds: int = 100000) -
             break
         pending = now
     reach = _cut(state.where(F.col("done")).select("commit_sha", F.col("ptr").alias("anchor_sha"), "off"))
-    rounds.release()
 
     # Phase 2: resolve anchors. A parent that is itself an anchor is reached at distance 0.
     anchors = base.where(F.col("parents_present") != 1)
@@ -195,19 +153,16 @@ def commit_ancestry_depth(latest_commits: DataFrame, max_rounds: int = 100000) -
         )
     )
     known = depth.count()
-    rounds = _Rounds()
-    for _ in range(max_rounds):
+    while True:
         scored = merge_edges.join(depth, "anchor_sha", "left").groupBy("commit_sha").agg(
             F.count(F.lit(1)).alias("_n"), F.count("depth").alias("_k"), F.max(F.col("w") + F.col("depth")).alias("_d")
         )
         fresh = scored.where(F.col("_n") == F.col("_k")).select(F.col("commit_sha").alias("anchor_sha"), F.col("_d").alias("depth"))
-        depth = rounds.step(depth.unionByName(fresh).groupBy("anchor_sha").agg(F.max("depth").alias("depth")))
+        depth = _cut(depth.unionByName(fresh).groupBy("anchor_sha").agg(F.max("depth").alias("depth")))
         now = depth.count()
         if now == known:
             break
         known = now
-    depth = _cut(depth)
-    rounds.release()
 
     resolved = reach_all.join(depth, "anchor_sha").select("commit_sha", (F.col("off") + F.col("depth")).alias("depth"))
     return base.join(resolved, "commit_sha", "left").select(

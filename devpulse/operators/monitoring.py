@@ -39,9 +39,10 @@ def event_time(entity: str) -> F.Column:
 def validate_raw(raw: DataFrame, entity: str) -> DataFrame:
     """Raw rows with ``reason``: NULL when the row can be staged, else why not."""
     path = RECORD_KEYS[entity][0]
+    one_document = F.json_array_length(F.concat(F.lit("["), F.col("contents"), F.lit("]"))).eqNullSafe(1)
     reason = (
         F.when(F.col("contents").isNull(), F.lit("null_contents"))
-        .when(F.json_object_keys("contents").isNull(), F.lit("malformed_json"))
+        .when(F.json_object_keys("contents").isNull() | ~one_document, F.lit("malformed_json"))
         .when(F.get_json_object("contents", path).isNull(), F.lit("missing_key"))
     )
     return raw.select(F.lit(entity).alias("source"), "contents", "_extracted_at", reason.alias("reason"))

@@ -24,7 +24,9 @@ def _parsed(raw: DataFrame, schema, keep_contents: bool) -> DataFrame:
     predicates on parsed fields cannot be pushed below a generator, so later
     filters never re-evaluate ``from_json`` per referenced field.
     """
-    fields = [F.from_json("contents", schema, FAILFAST).alias("j"), F.col("_extracted_at")]
+    one_document = F.json_array_length(F.concat(F.lit("["), F.col("contents"), F.lit("]"))) == 1
+    contents = F.when(one_document, F.col("contents")).otherwise(F.raise_error(F.lit("contents is not one JSON document")))
+    fields = [F.from_json(contents, schema, FAILFAST).alias("j"), F.col("_extracted_at")]
     if keep_contents:
         fields.append(F.col("contents"))
     return raw.where(F.col("contents").isNotNull()).select(F.inline(F.array(F.struct(*fields))))

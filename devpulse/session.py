@@ -8,6 +8,7 @@ unset, as in a local test, does the session get one under its warehouse.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -37,8 +38,10 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder: ``spark.checkpoint.dir``, else ``<warehouse>/_checkpoints``."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir``; on a local master, else one in the warehouse."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return (configured or os.path.join(_strip_scheme(warehouse_root(spark)), "_checkpoints")).rstrip("/")
 
 
@@ -52,10 +55,5 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def state_folder(spark: SparkSession, name: str) -> str:
-    """A named folder for streaming progress, stable across applications."""
-    return f"{checkpoint_base(spark)}/streams/{name}"
-
-
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

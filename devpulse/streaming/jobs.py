@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from devpulse.functions.columns import churn_net, churn_total, user_type_class, week_start
 from devpulse.functions.schemas import RAW_SCHEMA
 from devpulse.operators import kpis, marts, staging
+from devpulse.session import checkpoint_root
 from devpulse.sources.catalog import Warehouse
 from devpulse.sources.raw import RAW_TABLES
-from devpulse.streaming.store import append_new_keys, merge_into, read_keyed, write_partitions
+from devpulse.streaming.store import BATCH, append_new_keys, best_per_key, merge_into, read_stored, write_batch, write_partitions
 
 
 def _source_tag(data_dir: str) -> str:
@@ -41,7 +42,8 @@ def raw_stream(spark: SparkSession, data_dir: str, entity: str, files_per_batch:
     reader = spark.readStream.schema(RAW_SCHEMA).option("basePath", data_dir)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{RAW_TABLES[entity]}.parquet*")
+    # A pattern that matches just this name: a file stream takes a single file only through a pattern.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{RAW_TABLES[entity]}.parque[t]")
 
 
 def _run(stream: DataFrame, name: str, checkpoint: str, handler) -> None:
@@ -55,6 +57,15 @@ def _run(stream: DataFrame, name: str, checkpoint: str, handler) -> None:
     q.awaitTermination()
 
 
+def _no_rows(spark: SparkSession) -> DataFrame:
+    """An empty raw landing table, whose models have the schemas of the maintained tables."""
+    return spark.createDataFrame([], RAW_SCHEMA)
+
+
+def _with_document(staged: DataFrame) -> DataFrame:
+    return staged.withColumnRenamed("contents", "_contents")
+
+
 # ---------------------------------------------------------------------------
 # Latest pull request snapshot, upserted from a stream
 
@@ -73,13 +84,16 @@ def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: W
     path = wh.path("streams", f"pull_requests_latest_{tag}")
     columns = ["pr_id", *PR_ORDER, *[c for c in PR_LATEST_COLUMNS if c != "pr_id" and c not in PR_ORDER]]
 
+    def model(raw: DataFrame) -> DataFrame:
+        return _with_document(staging.stg_pull_requests(raw, keep_contents=True))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stg_pull_requests(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
-        merge_into(spark, path, staged, "pr_id", PR_ORDER, columns)
+        merge_into(path, model(batch), "pr_id", PR_ORDER, columns, batch_id)
 
     _run(raw_stream(spark, data_dir, "pull_requests", files_per_batch), f"pr_upsert_{tag}",
          _progress(path), handle)
-    return spark.read.parquet(path).select(*PR_LATEST_COLUMNS)
+    stored = read_stored(spark, path, model(_no_rows(spark)).select(*columns).schema)
+    return best_per_key(stored, "pr_id", PR_ORDER, columns).select(*PR_LATEST_COLUMNS)
 
 
 def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
@@ -100,16 +114,20 @@ def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: War
     columns = ["pr_id", *order, *[c for c in out_cols if c != "pr_id" and c not in order]]
     if by_landing_day:
         days = [r[0] for r in raw.select(F.col("_extracted_at").cast("date")).distinct().orderBy(1).collect()]
-        batches = [raw.where(F.col("_extracted_at").cast("date") == F.lit(day)) for day in days]
+        batches = {day.toordinal(): raw.where(F.col("_extracted_at").cast("date") == F.lit(day)) for day in days}
     else:
-        batches = [raw]
-    for batch in batches:
-        staged = staging.stg_pull_requests(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
-        facts = staged.withColumn("total_changes", churn_total("additions", "deletions")).withColumn(
+        batches = {0: raw}
+
+    def model(batch: DataFrame) -> DataFrame:
+        staged = _with_document(staging.stg_pull_requests(batch, keep_contents=True))
+        return staged.withColumn("total_changes", churn_total("additions", "deletions")).withColumn(
             "net_changes", churn_net("additions", "deletions")
         )
-        merge_into(spark, path, facts, "pr_id", order, columns)
-    return spark.read.parquet(path).select(*out_cols)
+
+    for batch_id, batch in batches.items():
+        merge_into(path, model(batch), "pr_id", order, columns, batch_id)
+    stored = read_stored(spark, path, model(_no_rows(spark)).select(*columns).schema)
+    return best_per_key(stored, "pr_id", order, columns).select(*out_cols)
 
 
 # ---------------------------------------------------------------------------
@@ -130,34 +148,34 @@ def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehou
     order = ["_extracted_at", "_contents"]
     columns = ["commit_sha", *order, *[c for c in COMMIT_APPEND_COLUMNS if c != "commit_sha" and c not in order]]
 
+    def model(raw: DataFrame) -> DataFrame:
+        return _with_document(staging.stg_commits(raw, keep_contents=True))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stg_commits(batch, keep_contents=True).withColumnRenamed("contents", "_contents")
-        append_new_keys(spark, path, staged, "commit_sha", order, columns)
+        append_new_keys(spark, path, model(batch), "commit_sha", order, columns, batch_id)
 
     _run(raw_stream(spark, data_dir, "commits", files_per_batch), f"commit_append_{tag}",
          _progress(path), handle)
-    return spark.read.parquet(path).select(*COMMIT_APPEND_COLUMNS)
+    return read_stored(spark, path, model(_no_rows(spark)).select(*columns).schema).select(*COMMIT_APPEND_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
 # contributor_work kept current week by week
 
 WORK_FACT_COLUMNS = ["commit_sha", "author_id", "commit_author_date", "commit_type", "additions", "deletions", "total_changes"]
-RECEIVED_SCHEMA = (
-    "commit_sha string, author_id bigint, commit_author_date timestamp_ntz, commit_type string, "
-    "additions int, deletions int, total_changes int, _week date, _batch bigint"
-)
+IDENTITY_COLUMNS = ["author_id", "author_login", "author_type"]
 
 
 def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Maintain ``kpis.contributor_work_live`` from streams of all three raw tables.
 
-    Per micro-batch: store its commit facts (partition per batch id, so a
-    replay overwrites itself), fold its identities into the stored set of
-    (account, login, type) keys, and recompute only the weeks that hold new
-    commits or commits of accounts that gained a login or type.
+    Per micro-batch: store its commit facts and the (account, login, type) keys
+    that earlier batches lack, each in a partition of the batch, so a replay
+    overwrites itself; then recompute only the weeks that hold new commits or
+    commits of accounts that gained a login or type.
     """
+    checkpoint_root(spark)
     wh = warehouse or Warehouse(spark)
     tag = _source_tag(data_dir)
     root = wh.path("streams", f"contributor_work_{tag}")
@@ -181,19 +199,17 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
         act = marts.activity_union(
             staging.stg_pull_requests(part["pull_requests"]), staging.stg_issues(part["issues"]), stg_c
         )
-        batch_keys = act.where(F.col("author_id").isNotNull()).select("author_id", "author_login", "author_type").distinct()
-        old_keys = read_keyed(spark, keys_path)
-        if old_keys is None:
-            changed = batch_keys.select("author_id").distinct()
-            all_keys = batch_keys
-        else:
-            changed = batch_keys.join(old_keys, ["author_id", "author_login", "author_type"], "left_anti").select("author_id").distinct()
-            all_keys = old_keys.unionByName(batch_keys).distinct()
-        changed = changed.checkpoint(eager=True)
-        all_keys = all_keys.checkpoint(eager=True)
-        all_keys.write.mode("overwrite").parquet(keys_path)
-
-        received = spark.read.schema(RECEIVED_SCHEMA).parquet(facts_path)
+        batch_keys = act.where(F.col("author_id").isNotNull()).select(*IDENTITY_COLUMNS).distinct().checkpoint(eager=True)
+        # Compared with earlier batches only, so that a replay finds the same changed accounts.
+        stored_keys = read_stored(spark, keys_path, batch_keys.schema)
+        earlier = stored_keys.where(F.col(BATCH) < batch_id).select(*IDENTITY_COLUMNS)
+        new_keys = batch_keys.join(
+            earlier, [batch_keys[c].eqNullSafe(earlier[c]) for c in IDENTITY_COLUMNS], "left_anti"
+        ).checkpoint(eager=True)
+        changed = new_keys.select("author_id").distinct()
+        write_batch(new_keys, keys_path, batch_id)
+
+        received = read_stored(spark, facts_path, facts.schema)
         # Weeks holding new commits, or commits of accounts that gained a login or type.
         weeks = facts.select("_week").unionByName(
             received.join(changed, "author_id", "left_semi").select("_week")
@@ -204,12 +220,17 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
         if len(known) < len(listed):
             in_weeks = in_weeks | F.col("_week").isNull()
         affected = received.where(in_weeks).drop("_week", "_batch")
-        dim = spark.read.parquet(keys_path).select("author_id", "author_login", user_type_class("author_type").alias("user_type"))
+        keys = read_stored(spark, keys_path, new_keys.schema).where(F.col(BATCH) <= batch_id)
+        dim = keys.select("author_id", "author_login", user_type_class("author_type").alias("user_type")).distinct()
         result = kpis.contributor_work(affected, dim).checkpoint(eager=True)
         write_partitions(result, out_path, ["date_week"])
 
     _run(stream, f"work_incremental_{tag}", _progress(root), handle)
-    return spark.read.parquet(out_path).select(*kpis.WORK_COLUMNS)
+    empty = kpis.contributor_work(
+        marts.fact_commits(staging.stg_commits(_no_rows(spark))),
+        spark.createDataFrame([], "author_id bigint, author_login string, user_type string"),
+    )
+    return read_stored(spark, out_path, empty.schema).select(*kpis.WORK_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -1,11 +1,8 @@
-"""Keyed Parquet tables that are upserted in place, one hash bucket at a time.
-
-A keyed table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. A
-merge reads only the buckets the batch touches (partition pruning), keeps
-the best row per key over old and new rows, materialises the result with a
-reliable checkpoint (so no plan reads the files it replaces) and rewrites
-just those buckets with dynamic partition overwrite. Re-applying a batch
-yields the same table, so a replayed micro-batch has no double effect.
+"""Keyed Parquet tables maintained by batches, safe to stop and restart at any write.
+
+Every batch writes only its own partition (``_batch``) and never touches rows of earlier ones, so a
+stop in the middle loses nothing, and a replayed batch replaces just what it wrote before. Its cost
+follows the batch, not the table. Readers choose the best row per key over all batches.
 """
 
 from __future__ import annotations
@@ -13,24 +10,20 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from devpulse.session import checkpoint_root
-
-BUCKET = "_bucket"
-
+BATCH = "_batch"
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
-
-def read_keyed(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored rows of all batches, with their ``_batch``; no rows before the first write."""
+    full = StructType([f for f in schema if f.name != BATCH]).add(BATCH, LongType())
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)
 
 
 def best_per_key(df: DataFrame, key: str, order: list[str], columns: list[str], pick=F.max) -> DataFrame:
@@ -40,24 +33,6 @@ def best_per_key(df: DataFrame, key: str, order: list[str], columns: list[str],
     return agg.select(key, *[F.col(f"_b.{c}").alias(c) for c in order + rest]).select(*columns)
 
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, key: str, order: list[str],
-               columns: list[str], buckets: int = 64) -> None:
-    """Upsert ``batch`` into the keyed table at ``path``; the greatest row by ``order`` wins."""
-    checkpoint_root(spark)
-    new = best_per_key(batch.where(F.col(key).isNotNull()), key, order, columns).withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = read_keyed(spark, path)
-    if old is not None:
-        both = old.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET).unionByName(new)
-        merged = best_per_key(both, key, order, columns).withColumn(BUCKET, bucket_of(key, buckets))
-    else:
-        merged = new
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, [BUCKET])
-
-
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions ``df`` holds rows for."""
     (
@@ -68,17 +43,19 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as the rows of one batch."""
+    write_partitions(df.withColumn(BATCH, F.lit(batch_id).cast("long")), path, [BATCH])
+
+
+def merge_into(path: str, batch: DataFrame, key: str, order: list[str], columns: list[str], batch_id: int) -> None:
+    """Add a batch to a table whose greatest row per key, by ``order``, is the current one."""
+    write_batch(best_per_key(batch.where(F.col(key).isNotNull()), key, order, columns), path, batch_id)
+
+
 def append_new_keys(spark: SparkSession, path: str, batch: DataFrame, key: str, order: list[str],
-                    columns: list[str], buckets: int = 64) -> None:
-    """Append rows whose key the table does not hold yet; the least row by ``order`` per key."""
-    checkpoint_root(spark)
-    new = best_per_key(batch.where(F.col(key).isNotNull()), key, order, columns, pick=F.min).withColumn(
-        BUCKET, bucket_of(key, buckets)
-    )
-    old = read_keyed(spark, path)
-    if old is not None:
-        touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        seen = old.where(F.col(BUCKET).isin(touched)).select(key)
-        new = new.join(seen, key, "left_anti")
-    new = new.checkpoint(eager=True)
-    new.write.mode("append").partitionBy(BUCKET).parquet(path)
+                    columns: list[str], batch_id: int) -> None:
+    """Append rows whose key no earlier batch holds; the least row by ``order`` per key."""
+    new = best_per_key(batch.where(F.col(key).isNotNull()), key, order, columns, pick=F.min)
+    seen = read_stored(spark, path, new.schema).where(F.col(BATCH) < batch_id).select(key)
+    write_batch(new.join(seen, key, "left_anti").select(*columns), path, batch_id)

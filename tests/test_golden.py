@@ -89,10 +89,11 @@ def test_null_contents_and_text_numbers_change_nothing(spark, golden):
         assert_same_rows(getattr(jobs, name)(spark, alt), base)
 
 
-def test_malformed_json_fails_staging(spark, golden):
+@pytest.mark.parametrize("document", ["{bad", "", "  ", '{"id": 1} junk', '{"id": 1}{"id": 2}', '{"id": 1}, {"id": 2}'])
+def test_malformed_json_fails_staging(spark, golden, document):
     prs, commits, issues = golden_docs()
     # Deliberately malformed JSON, made up for the test.
-    bad = write_raw_dir(prs + ["{bad"], commits, issues)
+    bad = write_raw_dir(prs + [document], commits, issues)
     with pytest.raises(Exception):
         jobs.stg_pull_requests(spark, bad).collect()
 

@@ -89,7 +89,7 @@ def test_validation_splits_every_row(spark):
 
     prs, commits, issues = golden_docs()
     # Made-up broken rows for the test: malformed text, a missing key, a JSON null key.
-    d = write_raw_dir(prs + ["{bad", '{"number": 1}', '{"id": null}', None], commits, issues)
+    d = write_raw_dir(prs + ["{bad", "", '{"id": 1} junk', '{"number": 1}', '{"id": null}', None], commits, issues)
     reasons = sorted(r.reason for r in jobs.raw_json_validate(spark, d).collect())
-    assert reasons == ["malformed_json", "missing_key", "missing_key", "null_contents"]
+    assert reasons == ["malformed_json"] * 3 + ["missing_key", "missing_key", "null_contents"]
     assert spark.table("valid_raw_data_pull_requests").count() == len(prs)
