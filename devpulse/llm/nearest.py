@@ -127,7 +127,7 @@ def _routed(vectors: DataFrame, router: Router | None, probes: int) -> DataFrame
     return vectors.mapInArrow(run, schema).withColumn("part", F.explode("routes")).drop("routes")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int = 32, probes: int = 12) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int = 32, probes: int = 22) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, but itself.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` has ``query_id``, ids of that table. Returns
