@@ -5,13 +5,14 @@
 2. Documents that agree in a band share a bucket. A bucket never emits its pairs: each member is
    compared with one hub, the member that shares most buckets with others. Signatures decide which
    comparisons may be links; the full sets confirm them.
-3. Two texts that are similar to each other, but not both to their hub, share shingles that the hub
-   lacks. Those shingles key the next, much smaller buckets. This goes on while it joins components.
+3. Two texts that are similar to each other, but not both to their hub, differ from it in some of the
+   same shingles: either both have one that it lacks or, where the hub holds nearly all of both, both
+   lack one that it has. Those shingles key the next buckets, each with its own hub. This goes on
+   while it joins components.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,7 +62,11 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, percent: int) -> DataFrame:
-    """Whether each (hub, doc_id) is a link, and the keys under which the document is looked up next."""
+    """Whether each (hub, doc_id) is a link, and the keys under which the document is looked up next.
+
+    Two similar texts differ in few shingles, so of the differences they share, the first is among the
+    first few that each has from the hub; later ones need no key.
+    """
     slack = percent / 100 - SIGNATURE_SLACK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +80,11 @@ def _compare(pairs: DataFrame, percent: int) -> DataFrame:
                 new = b[a[at] != b]
                 common = len(b) - len(new)
                 linked.append(bool((s == t).mean() >= slack and 100 * common >= percent * (len(a) + len(b) - common)))
-                needed = len(b) - math.ceil(percent * len(b) / 100) + 1
-                further.append(mix(new[:needed] ^ mix(np.array([hub.as_py()], np.int64).view(np.uint64))).view(np.int64).tolist())
+                differences = new[:len(b) * (100 - percent) // 100 + 1]
+                if 100 * common >= percent * len(b):
+                    missing = np.setdiff1d(a, b, assume_unique=True)
+                    differences = np.concatenate((differences, missing[:len(b) * (100 - percent) // percent + 1]))
+                further.append(mix(differences ^ mix(np.array([hub.as_py()], np.int64).view(np.uint64))).view(np.int64).tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("hub"), batch.column("doc_id"), pa.array(linked, pa.bool_()), pa.array(further, pa.list_(pa.int64()))],
                 ["hub", "doc_id", "linked", "further"],
@@ -107,7 +115,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     weight = buckets.rows.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     known = single.select("doc_id", "signature").join(weight, "doc_id")
     members = Stored(known.join(_sets(docs.join(weight, "doc_id", "left_semi"), words), "doc_id").dropDuplicates(["doc_id"]), "members").rows
-    links, component, joined = None, None, 0
+    component, joined = None, 0
     open_buckets = buckets.rows.select("key", "doc_id")
     while True:
         own = F.col("doc_id") if component is None else F.coalesce("component", "doc_id")
@@ -119,9 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
         sides = pairs.join(members.select("doc_id", "signature", "shingles"), "doc_id")
         sides = sides.join(members.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("shingles").alias("hub_shingles")), "hub")
         compared = Stored(_compare(sides, percent), "compared").rows
-        found = compared.where("linked").select("hub", "doc_id")
-        links = found if links is None else links.union(found)
-        component, before = connected_components(links), joined
+        links = compared.where("linked").select("hub", "doc_id")
+        component, before = connected_components(links if component is None else component.union(links)), joined
         joined = component.count()
         if joined == before:
             break
