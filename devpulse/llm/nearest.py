@@ -22,13 +22,13 @@ from devpulse.llm.storage import Stored
 GROUP_ROWS = 4096
 
 
-def neighbour_graph(unit: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` nearest other rows of each row of a sample of unit vectors."""
+def neighbour_graph(unit: np.ndarray, k: int, step: int = 64) -> np.ndarray:
+    """The ``k`` nearest other rows of each row of a sample of unit vectors, ``step`` rows at a time."""
     near = []
-    for at in range(0, len(unit), 1024):
-        scores = unit[at:at + 1024] @ unit.T
+    for at in range(0, len(unit), step):
+        scores = unit[at:at + step] @ unit.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -2
-        near.append(np.argpartition(-scores, k, axis=1)[:, :k])
+        near.append(np.argpartition(scores, len(unit) - k, axis=1)[:, -k:].copy())
     return np.concatenate(near)
 
 
@@ -96,7 +96,12 @@ class Router:
         return np.argsort(-(unit @ self.weights + self.bias), axis=1, kind="stable")
 
 
-def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
+def _rows(column: pa.Array) -> np.ndarray:
+    """A matrix from an Arrow column of equally long lists, without a Python object per number."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+
+
+def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column]) if len(column) else np.zeros((0, 1))
 
 
@@ -106,10 +111,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def train_router(vectors: DataFrame, parts: int, most_rows: int = 8_000, neighbours: int = 10) -> Router | None:
     """Fit on at most ``most_rows`` distinct vectors, chosen by a hash of their id; None if too few."""
-    sample = vectors.orderBy(F.xxhash64("first_id"), "first_id").limit(most_rows).select("embedding").toArrow().column("embedding")
+    sample = vectors.orderBy(F.xxhash64("first_id"), "first_id").limit(most_rows).select("embedding").toArrow().column("embedding").combine_chunks()
     if len(sample) <= 2 * parts:
         return None
-    unit = _unit(_matrix(sample.to_pylist()))
+    unit = _unit(_rows(sample))
     near = neighbour_graph(unit, min(neighbours, len(unit) - 1))
     return Router.fit(unit, near, balanced_parts(unit, near, parts), parts)
 
@@ -120,7 +125,7 @@ def _routed(vectors: DataFrame, router: Router | None, probes: int) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
-            routes = router.order(_unit(_matrix(batch.column("embedding").to_pylist())))[:, :probes] if router and n else np.zeros((n, 1), np.int64)
+            routes = router.order(_unit(_rows(batch.column("embedding"))))[:, :probes] if router and n else np.zeros((n, 1), np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(routes.tolist(), pa.list_(pa.int32()))], [*batch.schema.names, "routes"])
 
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema), "routes array<int>"])
