@@ -5,10 +5,8 @@
 2. Documents that agree in a band share a bucket. A bucket never emits its pairs: each member is
    compared with one hub, the member that shares most buckets with others. Signatures decide which
    comparisons may be links; the full sets confirm them.
-3. Two texts that are similar to each other, but not both to their hub, differ from it in some of the
-   same shingles: either both have one that it lacks or, where the hub holds nearly all of both, both
-   lack one that it has. Those shingles key the next buckets, each with its own hub. This goes on
-   while it joins components.
+3. Two similar texts may share buckets of which neither is the hub. Documents whose buckets still span
+   several components are therefore joined exactly: similar sets share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +25,8 @@ from devpulse.llm.words import mix
 
 #: Signatures differ from the true similarity by a standard error of about 0.03; this is over five of them.
 SIGNATURE_SLACK = 0.17
+#: Shingles are counted in so many slots; those that share a slot only make each other look more common.
+SLOTS = 1 << 20
 
 
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
@@ -61,36 +61,76 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
-def _compare(pairs: DataFrame, percent: int) -> DataFrame:
-    """Whether each (hub, doc_id) is a link, and the keys under which the document is looked up next.
-
-    Two similar texts differ in few shingles, so of the differences they share, the first is among the
-    first few that each has from the hub; later ones need no key.
-    """
+def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (``hub``, ``doc_id``) whose shingle sets are similar."""
     slack = percent / 100 - SIGNATURE_SLACK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, further = [], []
-            rows = zip(*(batch.column(c) for c in ("hub", "hub_signature", "signature", "hub_shingles", "shingles")), strict=True)
-            for hub, s, t, a, b in rows:
+            linked = []
+            for s, t, a, b in zip(*(batch.column(c) for c in ("hub_signature", "signature", "hub_shingles", "shingles")), strict=True):
                 s, t = (np.frombuffer(x.as_buffer(), np.uint32) for x in (s, t))
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                new = b[a[at] != b]
-                common = len(b) - len(new)
-                linked.append(bool((s == t).mean() >= slack and 100 * common >= percent * (len(a) + len(b) - common)))
-                differences = new[:len(b) * (100 - percent) // 100 + 1]
-                if 100 * common >= percent * len(b):
-                    missing = np.setdiff1d(a, b, assume_unique=True)
-                    differences = np.concatenate((differences, missing[:len(b) * (100 - percent) // percent + 1]))
-                further.append(mix(differences ^ mix(np.array([hub.as_py()], np.int64).view(np.uint64))).view(np.int64).tolist())
+                similar = (s == t).mean() >= slack
+                if similar:
+                    a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                    common = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+                    similar = 100 * common >= percent * (len(a) + len(b) - common)
+                linked.append(bool(similar))
+            yield batch.select(["hub", "doc_id"]).filter(pa.array(linked, pa.bool_()))
+
+    sides = pairs.join(members.select("doc_id", "signature", "shingles"), "doc_id")
+    sides = sides.join(members.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("shingles").alias("hub_shingles")), "hub")
+    return Stored(sides.mapInArrow(run, "hub long, doc_id long"), "links").rows
+
+
+def _frequencies(members: DataFrame) -> np.ndarray:
+    """About how many sets hold the shingles of each slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(counts, np.frombuffer(shingles.as_buffer(), np.uint64) % np.uint64(SLOTS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["slot", "n"])
+
+    found = members.select("shingles").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_pairs(members: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """All pairs of similar sets in different components, and few others, from ``doc_id``, ``component`` and ``shingles``.
+
+    Put all shingles in one order. Sets of a and b shingles with c in common then share one of the first
+    a - c + 1 and b - c + 1, and c follows from a and b for similar sets: ``percent`` of the larger one at
+    least. Any order finds them; rare shingles first give fewest others.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, left = [], [], []
+            for shingles in batch.column("shingles"):
+                own = np.frombuffer(shingles.as_buffer(), np.uint64)
+                n = len(own)
+                first = own[np.lexsort((own, frequencies[own % np.uint64(SLOTS)]))[:n - -(-n * percent // 100) + 1]]
+                sizes.append(n)
+                keys.append(first.view(np.int64))
+                left.append(np.arange(n, n - len(first), -1))
+            rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hub"), batch.column("doc_id"), pa.array(linked, pa.bool_()), pa.array(further, pa.list_(pa.int64()))],
-                ["hub", "doc_id", "linked", "further"],
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *keys])), batch.column("doc_id").take(pa.array(rows, pa.int64())), batch.column("component").take(pa.array(rows, pa.int64())),
+                 pa.array(np.array(sizes, np.int64)[rows]), pa.array(np.concatenate([np.zeros(0, np.int64), *left]))],
+                ["key", "doc_id", "component", "size", "left"],
             )
 
-    return pairs.mapInArrow(run, "hub long, doc_id long, linked boolean, further array<long>")
+    marks = Stored(members.select("doc_id", "component", "shingles").mapInArrow(run, "key long, doc_id long, component long, size long, left long"), "marks").rows
+    larger = marks.select("key", *(F.col(c).alias(f"hub_{c}") for c in ("doc_id", "component", "size", "left")))
+    smaller = marks.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent)
+    pairs = smaller.join(larger, "key").where("component != hub_component and (size < hub_size or size = hub_size and doc_id < hub_doc_id)")
+    enough = F.least("left", "hub_left") * (100 + percent) >= (F.col("size") + F.col("hub_size")) * percent
+    return pairs.where(enough).select(F.col("hub_doc_id").alias("hub"), "doc_id").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 25, rows: int = 5) -> DataFrame:
@@ -115,26 +155,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     weight = buckets.rows.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     known = single.select("doc_id", "signature").join(weight, "doc_id")
     members = Stored(known.join(_sets(docs.join(weight, "doc_id", "left_semi"), words), "doc_id").dropDuplicates(["doc_id"]), "members").rows
-    component, joined = None, 0
-    open_buckets = buckets.rows.select("key", "doc_id")
-    while True:
-        own = F.col("doc_id") if component is None else F.coalesce("component", "doc_id")
-        placed = open_buckets if component is None else open_buckets.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        placed = placed.select("key", "doc_id", own.alias("component")).join(members.select("doc_id", "weight"), "doc_id")
-        hubs = placed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("top"), F.min("component").alias("a"), F.max("component").alias("b"))
-        hubs = hubs.where("a < b").select("key", (-F.col("top.id")).alias("hub"))
-        pairs = placed.join(hubs, "key").where("doc_id != hub").select("hub", "doc_id").distinct()
-        sides = pairs.join(members.select("doc_id", "signature", "shingles"), "doc_id")
-        sides = sides.join(members.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"), F.col("shingles").alias("hub_shingles")), "hub")
-        compared = Stored(_compare(sides, percent), "compared").rows
-        links = compared.where("linked").select("hub", "doc_id")
-        component, before = connected_components(links if component is None else component.union(links)), joined
-        joined = component.count()
-        if joined == before:
-            break
-        placed = compared.select("doc_id", F.explode("further").alias("key")).distinct()
-        repeated = placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-        open_buckets = Stored(placed.join(repeated, "key").select("key", "doc_id"), "buckets").rows
+    placed = buckets.rows.select("key", "doc_id").join(members.select("doc_id", "weight"), "doc_id")
+    hubs = placed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("top")).select("key", (-F.col("top.id")).alias("hub"))
+    links = _links(placed.join(hubs, "key").where("doc_id != hub").select("hub", "doc_id").distinct(), members, percent)
+    component = connected_components(links)
+    known = component.withColumnRenamed("node", "doc_id")
+    placed = buckets.rows.select("key", "doc_id").join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    spanning = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    unsettled = Stored(placed.join(spanning, "key", "left_semi").select("doc_id", "component").distinct(), "unsettled").rows
+    rest = members.join(unsettled, "doc_id")
+    component = connected_components(component.union(_links(_rare_pairs(rest, _frequencies(rest), percent), members, percent)))
     whole = sketches.dropDuplicates(["doc_id"]).join(same, "set_hash", "left")
     whole = whole.join(component.withColumnRenamed("node", "first_id"), "first_id", "left")
     of = F.coalesce("component", "first_id", "doc_id")

@@ -53,6 +53,15 @@ def test_chain_of_ever_shorter_copies_is_one_component(spark):
     assert found == expected(docs, 3, 85)
 
 
+def test_similar_pair_among_many_texts_on_one_template(spark):
+    """All are just under the limit to each other but 0 and 200, and other texts share more buckets than these."""
+    draw = np.random.default_rng(0)
+    edits = [dict.fromkeys(draw.choice(298, 15, replace=False) * 3 + 3, f"x{i}") for i in range(200)]
+    edits.append(dict(list(edits[0].items())[:5]) | dict.fromkeys(draw.choice(298, 10, replace=False) * 3 + 3, "y"))
+    docs = [(i, " ".join(edit.get(k, f"w{k}") for k in range(900))) for i, edit in enumerate(edits)]
+    assert [r[0] for r in run(spark, docs, words=3, percent=85) if not r[3]] == [200]
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f")]
     assert run(spark, docs) == [(3, 2, 3, True), (5, 2, 3, False)]
