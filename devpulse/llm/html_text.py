@@ -24,12 +24,13 @@ RAW = {"script", "style", "textarea", "title", "noframes", "iframe"}
 UNSEEN = {"script", "style", "template", "head", "title", "noframes", "iframe", "noscript", "datalist", "object", "audio", "video", "canvas"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCK = SPACED | set("html body div section article aside main nav header footer form fieldset address li dt dd tr caption figcaption details summary legend option thead tbody tfoot".split())
+#: Anything else ends an open head, as authors may omit its end tag and the body's start tag.
+IN_HEAD = set("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Opening one of these closes the nearest open element of the second set, unless one of the third is in between.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "body": ({"head"}, set()),
 }
 #: Elements that are nested deeper join their parent's level, so that no page exhausts the stack.
 DEEPEST = 150
@@ -57,9 +58,15 @@ def parse(page: str) -> Node:
             if stack[k].tag in barrier:
                 return
 
+    def add(text: str) -> None:
+        text = html.unescape(text)
+        if stack[-1].tag == "head" and text.strip(" \t\r\n\f"):
+            stack.pop()
+        stack[-1].children.append(text)
+
     while found := TOKEN.search(page, at):
         if found.start() > at:
-            stack[-1].children.append(html.unescape(page[at:found.start()]))
+            add(page[at:found.start()])
         at = found.end()
         if not found[2]:
             continue
@@ -67,6 +74,8 @@ def parse(page: str) -> Node:
         if found[1]:
             close({tag}, {"td", "th", "table"} - {tag} if tag not in ("tr", "tbody", "thead", "tfoot", "table") else {"table"} - {tag})
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in BLOCK:
             close({"p"}, {"td", "th", "table", "li", "div", "blockquote"})
         if tag in IMPLIED:
@@ -80,7 +89,7 @@ def parse(page: str) -> Node:
         elif tag not in VOID and len(stack) < DEEPEST:
             stack.append(node)
     if at < len(page):
-        stack[-1].children.append(html.unescape(page[at:]))
+        add(page[at:])
     return root
 
 

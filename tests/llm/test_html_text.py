@@ -14,6 +14,9 @@ CASES = [
     ("<ul><li>x<li>y<ol start=3><li>z</ol></ul>", "- x\n- y\n  3. z"),
     ("<table><tr><th>Name<th>N<tr><td>long name<td>1</table>", "Name      | N\nlong name | 1"),
     ("<head><title>t</title></head><body>seen<script>if (a<b) x('</p>')</script><style>p{}</style>", "seen"),
+    ("<head><title>T</title><h1>Hello</h1><p>Text", "Hello\n\nText"),
+    ("<html><head>\n<meta charset=utf-8><style>p{}</style>\nText <b>on", "Text on"),
+    ("<head><noscript><link rel=x></noscript><title>T</title>", ""),
     ("<div hidden>no</div><div style='color:red; display: none'>no</div><i title='is hidden'>yes</i>", "yes"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("&lt;tag&gt; &amp; &eacute;", "<tag> & é"),
