@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-HIDDEN_STYLE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
+ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
+HIDING = re.compile("hidden|none", re.I)
+HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noframes", "iframe"}
@@ -124,7 +125,10 @@ class Lines:
 def _visible(node: Node) -> bool:
     if node.tag in UNSEEN:
         return False
-    return not (node.attributes and HIDDEN_STYLE.search(node.attributes) and ("style" in node.attributes.lower() or HIDDEN_STYLE.search(QUOTED.sub("", node.attributes))))
+    if not HIDING.search(node.attributes):
+        return True
+    attributes = [(name.lower(), value) for name, value in ATTRIBUTE.findall(node.attributes)]
+    return not any(name == "hidden" or (name == "style" and HIDDEN_STYLE.search(value)) for name, value in attributes)
 
 
 def _render(node: Node, out: Lines, exact: bool = False) -> None:

@@ -18,6 +18,8 @@ CASES = [
     ("<html><head>\n<meta charset=utf-8><style>p{}</style>\nText <b>on", "Text on"),
     ("<head><noscript><link rel=x></noscript><title>T</title>", ""),
     ("<div hidden>no</div><div style='color:red; display: none'>no</div><i title='is hidden'>yes</i>", "yes"),
+    ('<b title="Show hidden files" style="color:red">Text</b>', "Text"),
+    ("<b title='display:none' style='backface-visibility: hidden'>Text</b><b class=x HIDDEN=''>no</b><b style=display:none>no</b>", "Text"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"),
     ("&lt;tag&gt; &amp; &eacute;", "<tag> & é"),
     ("1 < 2 </nothing> <!-- x -->3", "1 < 2 3"),
