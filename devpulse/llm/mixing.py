@@ -1,9 +1,10 @@
 """Mix documents so that each domain gets its target share of tokens.
 
 Documents do not belong to one domain: a classifier taught by a labelled table gives each a
-probability per domain. Non-negative rates per document then bring the expected token totals of all
-domains to their targets, by projected-gradient least squares. Each step needs only one sum per
-domain over all documents; a document's rate follows from its own probabilities and those sums.
+probability per domain. Of all non-negative rates per document that bring the expected token totals of
+the domains to their targets, those nearest to 1 are 1 less a weighted sum of the document's
+probabilities, or 0. Newton steps on a convex function find the one weight per domain; each needs only
+a few sums over all documents.
 """
 
 from __future__ import annotations
@@ -62,28 +63,44 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     """How often to use each document: ``doc_id``, ``n_tokens``, ``shares`` and ``rate``.
 
     ``targets`` gives each domain's share of all tokens; the total stays as it is. A rate of 1 uses a
-    document once, 0 leaves it out. Steps end when totals are within ``tolerance`` of their targets, or
-    when they come no nearer, as with a domain that no document belongs to. Null and empty texts have
+    document once, 0 leaves it out. Steps end when totals are within ``tolerance`` of their targets. Where
+    no rates meet the targets, as with a domain that no document belongs to, steps end when even a short
+    one gains nothing, and the rates that came nearest count. Null and empty texts have
     no tokens and keep a rate; repeated rows are rated each; an empty table gives an empty result.
     """
     domains = list(targets)
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     rows = Stored(domain_posteriors(Stored(describe(docs), "traits").rows, labelled, domains), "shares").rows
     part = [F.col("shares")[k] for k in range(len(domains))]
-    rate, error = F.lit(1.0), np.inf
+    tokens = F.col("n_tokens")
+
+    def rated(weights: np.ndarray) -> DataFrame:
+        return rows.withColumn("rate", F.greatest(F.lit(0.0), 1 - _sum([p * float(w) for p, w in zip(part, weights, strict=True)])))
+
+    weights = step = np.zeros(len(part))
+    nearest, least, cost, scale = weights, np.inf, np.inf, 1.0
     while True:
-        used = rows.withColumn("rate", rate)
-        tokens = F.col("n_tokens")
+        tried = weights + scale * step
         active = F.when(F.col("rate") > 0, tokens).otherwise(0)
-        sums = used.agg(F.sum(tokens), *(F.sum(tokens * F.col("rate") * p) for p in part), *(F.sum(active * p * q) for p in part for q in part)).first()
+        sums = rated(tried).agg(F.sum(tokens), F.sum(tokens * F.col("rate") ** 2), *(F.sum(tokens * F.col("rate") * p) for p in part), *(F.sum(active * p * q) for p in part for q in part)).first()
         if not sums[0]:
-            return used.select("doc_id", "n_tokens", "shares", "rate")
-        gap = np.array(sums[1:1 + len(part)]) / sums[0] - share
-        if np.abs(gap).max() < tolerance or np.abs(gap).max() > 0.99 * error:
-            return used.select("doc_id", "n_tokens", "shares", "rate")
-        error = np.abs(gap).max()
-        step = np.linalg.lstsq(np.array(sums[1 + len(part):]).reshape(len(part), -1) / sums[0], gap, rcond=1e-9)[0]
-        rate = F.greatest(F.lit(0.0), rate - _sum([p * float(s) for p, s in zip(part, step, strict=True)]))
+            break
+        square, *means = np.array(sums[1:]) / sums[0]
+        gap = np.array(means[:len(part)]) - share
+        if np.abs(gap).max() < least:
+            nearest, least = tried, np.abs(gap).max()
+        if least < tolerance:
+            break
+        if square / 2 + tried @ share < cost:
+            weights, cost, scale = tried, square / 2 + tried @ share, 1.0
+            slopes = np.array(means[len(part):]).reshape(len(part), -1)
+            step = np.linalg.lstsq(slopes, gap, rcond=1e-9)[0]
+            reach = np.abs(slopes @ step).max()
+        else:
+            scale /= 2
+        if scale * reach < tolerance:
+            break
+    return rated(nearest).select("doc_id", "n_tokens", "shares", "rate")
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from devpulse.llm import mixing
 from devpulse.llm.mixing import apply_rates, mixing_rates
 
 
@@ -34,6 +35,19 @@ def test_totals_meet_targets(spark):
     assert all(tokens[k] / total == pytest.approx(share, abs=0.05) for k, share in targets.items())
 
 
+@pytest.mark.parametrize(("target", "reached"), [(0.9, 0.9), (1.0, 0.95)])
+def test_uncertain_domains_come_as_near_as_they_can(spark, monkeypatch, target, reached):
+    draw = random.Random(5)
+    sure = [min(draw.betavariate(20, 5), 0.95) for _ in range(3000)] + [0.95]
+    rows = spark.createDataFrame([(i, 10, [p, 1 - p]) for i, p in enumerate(sure)], "doc_id long, n_tokens long, shares array<double>")
+    monkeypatch.setattr(mixing, "domain_posteriors", lambda *_: rows)
+    docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
+    found = mixing_rates(docs, docs, {"good": target, "poor": 1 - target}).collect()
+    good, poor = (sum(r.rate * r.shares[k] for r in found) / len(sure) for k in (0, 1))
+    assert good / (good + poor) == pytest.approx(reached, abs=2e-3)
+    assert target > reached or good + poor == pytest.approx(1, abs=1e-3)
+
+
 def test_copies_follow_rates_and_empty_tables(spark):
     docs = spark.createDataFrame([(i, "x") for i in range(3000)], "doc_id long, text string")
     rates = spark.createDataFrame([(i, [0.0, 1.0, 2.5][i % 3]) for i in range(3000)], "doc_id long, rate double")
