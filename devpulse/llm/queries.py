@@ -16,7 +16,9 @@ from devpulse.llm.mixing import mixing_rates
 from devpulse.llm.near_duplicates import near_duplicates
 from devpulse.llm.nearest import nearest
 from devpulse.llm.phrase_index import contamination
+from devpulse.llm.simhash import simhash_groups
 from devpulse.llm.storage import new_folder
+from devpulse.llm.token_alignment import align_tokens
 from devpulse.llm.token_counts import count_tokens, load_pieces
 from devpulse.llm.token_files import read_token_files, write_token_files
 from devpulse.llm.toxicity import score_severity, train_severity
@@ -93,3 +95,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page's URL."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and the groups of those that differ in at most four bits."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document."""
+    return align_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
