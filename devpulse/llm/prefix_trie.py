@@ -195,7 +195,7 @@ def prefix_trie(turns: DataFrame, turnless: DataFrame | None = None, top_nodes:
     prefixes = Stored(_prefixes(turns), "prefixes").rows
     if turnless is not None:
         rest = turnless.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        prefixes = prefixes.union(rest.select("conv_id", F.lit(0), F.lit(ROOT), F.lit(None), F.lit(0), F.lit(True)))
+        prefixes = prefixes.union(Stored(rest, "turnless").rows.select("conv_id", F.lit(0), F.lit(ROOT), F.lit(None), F.lit(0), F.lit(True)))
     members = prefixes.groupBy("node").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), *(F.first(c).alias(c) for c in ("depth", "parent", "size")))
     nodes = Stored(members.withColumns({c: F.lit(0).cast("long") for c in ("children", "leaves", "saved")}), "nodes").rows
     many = (nodes.agg(F.sum("n_convs")).first()[0] or 0) / top_nodes
