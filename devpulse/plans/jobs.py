@@ -1,8 +1,8 @@
 """One job per published model or report, each a function of (spark, data_dir).
 
 ``data_dir`` holds the landing and archive tables as ``<name>.parquet``.
-Jobs whose model is a stored table replace it in the session warehouse
-(``<warehouse>/<layer>/<name>``) and return the stored result; staging jobs
+Jobs whose model is a stored table publish a new version of it in the session
+warehouse, registered as ``<layer>.<name>``, and return it; staging jobs
 publish temporary views.
 """
 
@@ -17,14 +17,20 @@ from devpulse.sources.raw import read_raw
 
 
 class Models:
-    """Lazily built staging and mart frames over one data folder."""
+    """Lazily built staging and mart frames over one data folder, or over some of its raw rows."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, only: F.Column | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.only = only
+
+    def where(self, condition: F.Column) -> "Models":
+        """The same models over the raw rows that meet a condition."""
+        return Models(self.spark, self.data_dir, condition)
 
     def raw(self, entity: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, entity)
+        rows = read_raw(self.spark, self.data_dir, entity)
+        return rows if self.only is None else rows.where(self.only)
 
     def stg_pull_requests(self, keep_contents: bool = False) -> DataFrame:
         return staging.stg_pull_requests(self.raw("pull_requests"), keep_contents)
@@ -584,6 +590,13 @@ def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.transform_build(spark, Models(spark, data_dir))
 
 
+def transform_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables before and after the latest load as two releases and report what changed."""
+    from devpulse.plans import build
+
+    return build.transform_versions(spark, Models(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # History graphs
 

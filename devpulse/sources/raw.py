@@ -42,3 +42,8 @@ def with_load_time(records: DataFrame, load_time) -> DataFrame:
         F.col("contents").cast("string").alias("contents"),
         (load_time if isinstance(load_time, F.Column) else F.lit(load_time)).cast("timestamp_ntz").alias("_extracted_at"),
     )
+
+
+def landed_before(day) -> F.Column:
+    """True for rows that landed before a day began."""
+    return F.col("_extracted_at") < F.lit(day).cast("timestamp_ntz")
