@@ -96,3 +96,7 @@ ISSUE_PAYLOAD = T.StructType(
     + [_obj("user", *ACCOUNT_FIELDS), _obj("assignee", "login")]
     + _leaves("labels", "created_at", "updated_at", "closed_at", "comments", "html_url")
 )
+
+REVIEW_PAYLOAD = T.StructType(
+    _leaves("id") + [_obj("user", *ACCOUNT_FIELDS), _obj("pull_request", "id")] + _leaves("state", "submitted_at")
+)

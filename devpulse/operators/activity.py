@@ -441,9 +441,9 @@ def repo_of_url(url: str | F.Column) -> F.Column:
 
 # Reference SQL (DuckDB) for the reports, over the latest-snapshot SQL.
 def _report_sql(body: str) -> str:
-    from devpulse.operators.latest import _latest_sql
+    from devpulse.operators.latest import latest_sql
 
-    return _latest_sql(body)
+    return latest_sql(body)
 
 
 WEEKLY_ACTIVE_DEVELOPERS_SQL = _report_sql("""

@@ -111,7 +111,7 @@ def pr_lifecycle_hours(latest_prs: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the latest-snapshot models, over the staging SQL.
-def _latest_sql(body: str) -> str:
+def latest_sql(body: str) -> str:
     from devpulse.operators.marts import MARTS_CTE_SQL
     from devpulse.operators.staging import STG_COMMITS_SQL, STG_ISSUES_SQL, STG_PULL_REQUESTS_SQL
 
@@ -178,8 +178,8 @@ pr_lifecycle_hours AS (
 {body}"""
 
 
-LATEST_PULL_REQUESTS_SQL = _latest_sql("SELECT * FROM latest_pull_requests")
-LATEST_COMMITS_SQL = _latest_sql("SELECT * FROM latest_commits")
-LATEST_ISSUES_SQL = _latest_sql("SELECT * FROM latest_issues")
-DIM_CONTRIBUTORS_LATEST_SQL = _latest_sql("SELECT * FROM dim_contributors_latest")
-PR_LIFECYCLE_HOURS_SQL = _latest_sql("SELECT * FROM pr_lifecycle_hours")
+LATEST_PULL_REQUESTS_SQL = latest_sql("SELECT * FROM latest_pull_requests")
+LATEST_COMMITS_SQL = latest_sql("SELECT * FROM latest_commits")
+LATEST_ISSUES_SQL = latest_sql("SELECT * FROM latest_issues")
+DIM_CONTRIBUTORS_LATEST_SQL = latest_sql("SELECT * FROM dim_contributors_latest")
+PR_LIFECYCLE_HOURS_SQL = latest_sql("SELECT * FROM pr_lifecycle_hours")

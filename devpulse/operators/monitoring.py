@@ -207,9 +207,9 @@ FROM days d LEFT JOIN firsts f USING (table_name, landing_date)"""
 
 
 def _activity_sql(body: str) -> str:
-    from devpulse.operators.latest import _latest_sql
+    from devpulse.operators.latest import latest_sql
 
-    return _latest_sql(body)
+    return latest_sql(body)
 
 
 LOGIN_RENAMES_SQL = _activity_sql("""

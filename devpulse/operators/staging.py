@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions.columns import strict_cast
-from devpulse.functions.schemas import COMMIT_PAYLOAD, ISSUE_PAYLOAD, PULL_REQUEST_PAYLOAD
+from devpulse.functions.schemas import COMMIT_PAYLOAD, ISSUE_PAYLOAD, PULL_REQUEST_PAYLOAD, REVIEW_PAYLOAD
 
 FAILFAST = {"mode": "FAILFAST"}
 
@@ -168,6 +168,21 @@ def stg_issues(raw: DataFrame, keep_contents: bool = False) -> DataFrame:
     return _finish(p, cols, keep_contents)
 
 
+def stg_reviews(raw: DataFrame, keep_contents: bool = False) -> DataFrame:
+    """Typed review rows with the reviewer's account and the reviewed pull request."""
+    p = _parsed(raw, REVIEW_PAYLOAD, keep_contents)
+    cols = [
+        _l("id").alias("review_id"),
+        _l("pull_request.id").alias("pr_id"),
+        _l("user.id").alias("reviewer_id"),
+        _s("user.login").alias("reviewer_login"),
+        _s("user.type").alias("reviewer_type"),
+        _s("state").alias("review_state"),
+        _t("submitted_at").alias("submitted_at"),
+    ]
+    return _finish(p, cols, keep_contents)
+
+
 # Reference SQL (DuckDB) for the three staging models, over the raw tables
 # registered as views under their own names. Used by the tests as an
 # independent statement of the same mapping.

@@ -370,6 +370,69 @@ def base_branch_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.base_branch_monthly(_latest(Models(spark, data_dir), prs=cols)[0])
 
 
+def open_backlog_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull requests and issues open at the end of each week, and how many came and went."""
+    from devpulse.operators import backlog
+
+    cols = ["created_at", "closed_at", "_extracted_at"]
+    prs, _, issues = _latest(Models(spark, data_dir), prs=cols, issues=cols)
+    return backlog.open_backlog_weekly(prs, issues)
+
+
+def merge_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of pull requests merged within any number of hours, by size class."""
+    from devpulse.operators import backlog
+
+    cols = ["is_draft", "created_at", "merged_at", "closed_at", "_extracted_at", "additions", "deletions"]
+    return backlog.merge_time_curve(_latest(Models(spark, data_dir), prs=cols)[0])
+
+
+def file_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: commits, authors, changed lines, and the account that changed it most often."""
+    from devpulse.operators import files
+
+    return files.file_ownership(_latest(Models(spark, data_dir), commits=["github_author_id", "commit_author_date", "contents"])[1])
+
+
+def _peer_reviews(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    from devpulse.operators import reviews
+    from devpulse.sources.raw import read_reviews
+
+    prs = _latest(Models(spark, data_dir), prs=["author_id", "is_draft", "is_merged", "created_at", "merged_at"])[0]
+    return prs, reviews.peer_reviews(staging.stg_reviews(read_reviews(spark, data_dir), keep_contents=True), prs)
+
+
+def review_turnaround_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from pull request creation to the first review, per week and reviewer."""
+    from devpulse.operators import reviews
+
+    return reviews.review_turnaround_weekly(_peer_reviews(spark, data_dir)[1])
+
+
+def cycle_time_stages_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time from opening to merging goes, per month."""
+    from devpulse.operators import reviews
+
+    return reviews.cycle_time_stages_monthly(*_peer_reviews(spark, data_dir))
+
+
+def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed version of each pull request with the time span it was current."""
+    from devpulse.operators import history
+
+    return history.pull_request_history(Models(spark, data_dir).stg_pull_requests(keep_contents=True))
+
+
+def contributor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login an account has had, when, and the work done under it."""
+    from devpulse.operators import history
+
+    m = Models(spark, data_dir)
+    act = marts.activity_union(m.stg_pull_requests(), m.stg_issues(), m.stg_commits(), extra=["_extracted_at"])
+    prs, commits, issues = _latest(m, prs=["author_id", "created_at"], commits=["github_author_id", "committer_date"], issues=["author_id", "created_at"])
+    return history.contributor_history(act, prs, issues, commits)
+
+
 # ---------------------------------------------------------------------------
 # Load monitoring
 

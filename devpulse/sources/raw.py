@@ -28,6 +28,11 @@ def read_raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_TABLES[entity]))
 
 
+def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the landed reviews of pull requests."""
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "raw_data_reviews"))
+
+
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(data_dir, "api_pages"))
 

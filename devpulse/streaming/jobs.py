@@ -260,9 +260,9 @@ def partitioned_fact_commits(spark: SparkSession, data_dir: str, warehouse: Ware
 
 # Reference SQL (DuckDB): each maintained table ends equal to a batch definition.
 def _end_state_sql(body: str) -> str:
-    from devpulse.operators.latest import _latest_sql
+    from devpulse.operators.latest import latest_sql
 
-    return _latest_sql(body)
+    return latest_sql(body)
 
 
 PULL_REQUESTS_STREAM_UPSERT_SQL = _end_state_sql("SELECT " + ", ".join(PR_LATEST_COLUMNS) + " FROM latest_pull_requests")

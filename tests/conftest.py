@@ -10,6 +10,7 @@ TABLES = [
     "raw_data_pull_requests",
     "raw_data_commits",
     "raw_data_issues",
+    "raw_data_reviews",
     "api_pages",
     "api_details",
 ]
