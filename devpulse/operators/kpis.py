@@ -272,6 +272,26 @@ def wip_tracking(fact_prs: DataFrame, dim: DataFrame, as_of=None) -> DataFrame:
     ).select(*WIP_COLUMNS)
 
 
+def pull_request_kpis_by_repo(latest_prs: DataFrame, dim_latest: DataFrame) -> DataFrame:
+    """Monthly volume, churn, time to merge and discussion per repository and author.
+
+    Works on latest snapshots with a ``repo`` column and a dimension of one row per account, so that each pull
+    request counts once, whatever its number.
+    """
+    kept = drop_non_users(attach_contributors(non_draft(latest_prs).drop("author_login"), dim_latest))
+    merged = F.col("is_merged") == F.lit(True)
+    groups = kept.groupBy("repo", month_start("created_at").alias("date_month"), "author_id").agg(
+        F.max("author_login").alias("author_login"),
+        F.count("*").alias("num_prs"),
+        count_where(merged).alias("merged_prs"),
+        count_where(F.col("pr_state") == "open").alias("open_prs"),
+        F.sum(F.col("additions") + F.col("deletions")).cast("long").alias("total_lines_touched"),
+        F.avg(F.when(merged, hour_boundaries("created_at", "merged_at"))).alias("avg_time_to_merge_hours"),
+        (F.sum("comment_count") + F.sum("review_comment_count")).alias("_comments"),
+    )
+    return groups.withColumn("comments_per_pr", ratio(F.col("_comments"), F.col("num_prs"))).drop("_comments")
+
+
 # Reference SQL (DuckDB) for the four KPI tables, over the marts SQL.
 def _kpi_sql(body: str) -> str:
     from devpulse.operators.marts import MARTS_CTE_SQL
@@ -438,3 +458,27 @@ SELECT repo, date_week, active_developer, count(*) AS total_commits,
   round(avg(total_changes) * 100) / 100 AS avg_lines_per_commit
 FROM work_rows GROUP BY repo, date_week, active_developer
 """)
+
+
+def _by_repo_sql() -> str:
+    from devpulse.operators.latest import latest_sql
+
+    return latest_sql("""
+SELECT CASE WHEN p.html_url SIMILAR TO '[^:]+://[^/]+/[^/]+/[^/]+.*' THEN regexp_extract(p.html_url, '://[^/]+/([^/]+/[^/]+)', 1) END AS repo,
+  CAST(date_trunc('month', p.created_at) AS DATE) AS date_month, p.author_id, max(d.author_login) AS author_login, count(*) AS num_prs,
+  count(*) FILTER (p.is_merged) AS merged_prs, count(*) FILTER (p.pr_state = 'open') AS open_prs,
+  CAST(sum(p.additions + p.deletions) AS BIGINT) AS total_lines_touched,
+  avg(date_diff('hour', p.created_at, p.merged_at)) FILTER (p.is_merged) AS avg_time_to_merge_hours,
+  (sum(p.comment_count) + sum(p.review_comment_count)) / count(*) AS comments_per_pr
+FROM latest_pull_requests p LEFT JOIN dim_contributors_latest d ON d.author_id = p.author_id
+WHERE p.is_draft = false AND d.user_type IS DISTINCT FROM 'non-user'
+GROUP BY 1, 2, 3""")
+
+
+PULL_REQUEST_KPIS_BY_REPO_SQL = _by_repo_sql()
+PULL_REQUEST_KPIS_SQL = f"""
+SELECT 'contributor_impact' AS kpi, date_week AS period_start, active_developer AS developer, NULL AS staleness, count(*) AS kpi_rows,
+  CAST(sum(total_prs) AS BIGINT) AS pull_requests, CAST(sum(total_lines_touched) AS BIGINT) AS lines, CAST(NULL AS DOUBLE) AS hours
+FROM ({CONTRIBUTOR_IMPACT_SQL}) GROUP BY 2, 3
+UNION ALL SELECT 'cycle_time_by_author', date_month, author_login, NULL, 1, num_prs, NULL, avg_time_to_merge_hours FROM ({CYCLE_TIME_BY_AUTHOR_SQL})
+UNION ALL SELECT 'wip_tracking', week_opened, author_login, staleness, 1, num_prs, total_lines_changed, avg_hours_since_last_update FROM ({WIP_TRACKING_SQL})"""

@@ -646,6 +646,13 @@ def extraction_run(spark: SparkSession, data_dir: str, max_pages: int = 10, load
     return extraction.extraction_run(spark, data_dir, max_pages, load_time)
 
 
+def extraction_incremental(spark: SparkSession, data_dir: str, load_time=None) -> DataFrame:
+    """Land what the archive holds beyond the raw tables and report every landed document."""
+    from devpulse.plans import extraction
+
+    return extraction.extraction_incremental(spark, data_dir, load_time)
+
+
 def transform_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging views, marts and KPI tables from the raw tables."""
     from devpulse.plans import build
@@ -727,3 +734,34 @@ def knowledge_concentration_monthly(spark: SparkSession, data_dir: str) -> DataF
 
     commits = _latest(Models(spark, data_dir), commits=["github_author_id", "commit_author_date", "total_changes"])[1]
     return activity.knowledge_concentration_monthly(commits)
+
+
+def partitioned_fact_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pull request facts by month of creation and count what each written month holds."""
+    from devpulse.streaming import jobs as streaming
+
+    return streaming.partitioned_fact_pull_requests(spark, data_dir)
+
+
+def pull_request_kpis_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the three pull request KPI tables up to date with what has landed, and summarise them."""
+    from devpulse.streaming import pull_request_kpis
+
+    return pull_request_kpis.pull_request_kpis_incremental(spark, data_dir)
+
+
+def active_accounts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active accounts per day, week, month, quarter and year, from stored daily summaries."""
+    from devpulse.streaming import summaries
+
+    return summaries.active_accounts_rollup(spark, data_dir)
+
+
+def pull_request_kpis_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pull request KPIs per repository and author."""
+    from devpulse.operators.activity import repo_of_url
+
+    m = Models(spark, data_dir)
+    cols = ["html_url", "is_draft", "author_id", "created_at", "merged_at", "is_merged", "pr_state", "additions", "deletions", "comment_count", "review_comment_count"]
+    prs = _latest(m, prs=cols)[0].withColumn("repo", repo_of_url("html_url"))
+    return kpis.pull_request_kpis_by_repo(prs, _dim_latest(m))

@@ -178,6 +178,8 @@ kept_issues AS (
 )
 """
 
+EVERY_PAGE_CTE = _ARCHIVE_CTE.replace("p.page BETWEEN 1 AND 10", "p.page >= 1")
+
 PAGE_ACCEPT_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, page, body FROM accepted"
 PAGE_EXPLODE_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, page, position, key, contents FROM listed"
 DETAIL_LOOKUP_SQL = _ARCHIVE_CTE + "SELECT run_id, entity, key, body AS contents FROM looked WHERE status = 200"

@@ -6,6 +6,8 @@ ever deduplicated here. Reads always pass the explicit schema, never infer.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def source_tag(data_dir: str) -> str:
+    """A short name for a source folder, for what is stored about it."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Scan one raw table (``pull_requests``, ``commits`` or ``issues``)."""
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, RAW_TABLES[entity]))

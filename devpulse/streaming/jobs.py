@@ -9,24 +9,19 @@ with no loss and no double effect.
 
 from __future__ import annotations
 
-import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import churn_net, churn_total, user_type_class, week_start
+from devpulse.functions.columns import churn_net, churn_total, month_start, user_type_class, week_start
 from devpulse.functions.schemas import RAW_SCHEMA
 from devpulse.operators import kpis, marts, staging
 from devpulse.session import checkpoint_root
 from devpulse.sources.catalog import Warehouse
-from devpulse.sources.raw import RAW_TABLES
+from devpulse.sources.raw import RAW_TABLES, source_tag
 from devpulse.streaming.store import BATCH, append_new_keys, best_per_key, merge_into, read_stored, write_batch, write_partitions
 
 
-def _source_tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _progress(target: str) -> str:
     """Progress folder of a stream, kept inside the table it maintains.
 
@@ -46,6 +41,12 @@ def raw_stream(spark: SparkSession, data_dir: str, entity: str, files_per_batch:
     return reader.parquet(f"{data_dir.rstrip('/')}/{RAW_TABLES[entity]}.parque[t]")
 
 
+def raw_streams(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The three raw tables as one stream; ``_entity`` tells them apart."""
+    streams = [raw_stream(spark, data_dir, e, files_per_batch).withColumn("_entity", F.lit(e)) for e in RAW_TABLES]
+    return streams[0].unionByName(streams[1]).unionByName(streams[2])
+
+
 def _run(stream: DataFrame, name: str, checkpoint: str, handler) -> None:
     q = (
         stream.writeStream.queryName(name)
@@ -80,7 +81,7 @@ def pull_requests_stream_upsert(spark: SparkSession, data_dir: str, warehouse: W
                                 files_per_batch: int | None = None) -> DataFrame:
     """Keep ``streams.pull_requests_latest`` at the latest snapshot of every pull request."""
     wh = warehouse or Warehouse(spark)
-    tag = _source_tag(data_dir)
+    tag = source_tag(data_dir)
     path = wh.path("streams", f"pull_requests_latest_{tag}")
     columns = ["pr_id", *PR_ORDER, *[c for c in PR_LATEST_COLUMNS if c != "pr_id" and c not in PR_ORDER]]
 
@@ -107,7 +108,7 @@ def fact_pull_requests_upsert(spark: SparkSession, data_dir: str, warehouse: War
     from devpulse.sources.raw import read_raw
 
     wh = warehouse or Warehouse(spark)
-    path = wh.path("marts", f"fact_pull_requests_current_{_source_tag(data_dir)}")
+    path = wh.path("marts", f"fact_pull_requests_current_{source_tag(data_dir)}")
     raw = read_raw(spark, data_dir, "pull_requests")
     order = ["_extracted_at", "updated_at", "_contents"]
     out_cols = FACT_PULL_REQUEST_COLUMNS + ["_extracted_at"]
@@ -143,7 +144,7 @@ def commits_stream_append(spark: SparkSession, data_dir: str, warehouse: Warehou
                           files_per_batch: int | None = None) -> DataFrame:
     """Append each commit sha once, from its first landing, to ``streams.commits_once``."""
     wh = warehouse or Warehouse(spark)
-    tag = _source_tag(data_dir)
+    tag = source_tag(data_dir)
     path = wh.path("streams", f"commits_once_{tag}")
     order = ["_extracted_at", "_contents"]
     columns = ["commit_sha", *order, *[c for c in COMMIT_APPEND_COLUMNS if c != "commit_sha" and c not in order]]
@@ -177,12 +178,11 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
     """
     checkpoint_root(spark)
     wh = warehouse or Warehouse(spark)
-    tag = _source_tag(data_dir)
+    tag = source_tag(data_dir)
     root = wh.path("streams", f"contributor_work_{tag}")
     facts_path, keys_path, out_path = f"{root}/facts", f"{root}/identities", f"{root}/weeks"
 
-    streams = [raw_stream(spark, data_dir, e, files_per_batch).withColumn("_entity", F.lit(e)) for e in RAW_TABLES]
-    stream = streams[0].unionByName(streams[1]).unionByName(streams[2])
+    stream = raw_streams(spark, data_dir, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = {e: batch.where(F.col("_entity") == e).select("contents", "_extracted_at") for e in RAW_TABLES}
@@ -239,10 +239,8 @@ def contributor_work_incremental(spark: SparkSession, data_dir: str, warehouse:
 
 def partitioned_fact_commits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write ``marts.fact_commits_by_month`` partitioned by commit month, replacing only months present."""
-    from devpulse.functions.columns import month_start
-
     wh = warehouse or Warehouse(spark)
-    path = wh.path("marts", f"fact_commits_by_month_{_source_tag(data_dir)}")
+    path = wh.path("marts", f"fact_commits_by_month_{source_tag(data_dir)}")
     from devpulse.sources.raw import read_raw
 
     facts = marts.fact_commits(staging.stg_commits(read_raw(spark, data_dir, "commits")))
@@ -258,6 +256,23 @@ def partitioned_fact_commits(spark: SparkSession, data_dir: str, warehouse: Ware
     )
 
 
+def partitioned_fact_pull_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write ``fact_pull_requests`` partitioned by month of creation, replacing only months that the input holds.
+
+    Returns rows and distinct pull requests per written month, counted from the stored table.
+    """
+    from devpulse.sources.raw import read_raw
+
+    path = (warehouse or Warehouse(spark)).path("marts", f"fact_pull_requests_by_month_{source_tag(data_dir)}")
+    facts = marts.fact_pull_requests(staging.stg_pull_requests(read_raw(spark, data_dir, "pull_requests"))).withColumn("created_month", month_start("created_at"))
+    written = Observation()
+    write_partitions(facts.observe(written, F.collect_set("created_month").alias("months"), F.count_if(F.col("created_month").isNull()).alias("undated")), path, ["created_month"])
+    month = F.col("created_month")
+    dated = F.coalesce(month.isin(written.get["months"] or []), F.lit(False))
+    stored = read_stored(spark, path, facts.schema).where(dated | month.isNull() if written.get["undated"] else dated)
+    return stored.groupBy("created_month").agg(F.count("*").alias("rows"), F.count_distinct("pr_id").alias("pull_requests"))
+
+
 # Reference SQL (DuckDB): each maintained table ends equal to a batch definition.
 def _end_state_sql(body: str) -> str:
     from devpulse.operators.latest import latest_sql
@@ -281,3 +296,7 @@ SELECT """ + ", ".join(COMMIT_APPEND_COLUMNS) + """ FROM (
 PARTITIONED_FACT_COMMITS_SQL = _end_state_sql("""
 SELECT CAST(date_trunc('month', commit_author_date) AS DATE) AS commit_month, count(*) AS rows
 FROM fact_commits GROUP BY 1""")
+
+PARTITIONED_FACT_PULL_REQUESTS_SQL = _end_state_sql("""
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS created_month, count(*) AS rows, count(DISTINCT pr_id) AS pull_requests
+FROM fact_pull_requests GROUP BY 1""")
