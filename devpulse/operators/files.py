@@ -41,8 +41,27 @@ def file_ownership(latest_commits_with_contents: DataFrame) -> DataFrame:
     return files.select("filename", "commits", "authors", "lines_changed", "last_changed_at", (-F.col("owner.id")).alias("owner_id"), share.alias("owner_share"))
 
 
+def module_coupling(latest_commits_with_contents: DataFrame) -> DataFrame:
+    """Pairs of directories that change together, with their share of all commits that touch either.
+
+    A file at the top has the directory ''. Every commit counts, however many directories it touches.
+    """
+    files = F.from_json("contents", FILES, {"mode": "FAILFAST"})["files"]
+    names = F.filter(F.transform(files, lambda f: f["filename"]), lambda name: name.isNotNull())
+    folders = F.array_sort(F.array_distinct(F.transform(names, lambda name: F.regexp_replace(name, r"(?s)/?[^/]*\z", ""))))
+    touched = latest_commits_with_contents.select("commit_sha", folders.alias("folders"))
+    each = touched.select(F.explode("folders").alias("folder")).groupBy("folder").agg(F.count("*").alias("n"))
+    firsts = touched.where(F.size("folders") > 1).select("folders", F.posexplode("folders").alias("i", "directory_a"))
+    pairs = firsts.select("directory_a", F.explode(F.expr("slice(folders, i + 2, size(folders))")).alias("directory_b"))
+    together = pairs.groupBy("directory_a", "directory_b").agg(F.count("*").alias("commits_together"))
+    for side in ("a", "b"):
+        together = together.join(each.select(F.col("folder").alias(f"directory_{side}"), F.col("n").alias(f"commits_{side}")), f"directory_{side}")
+    either = F.col("commits_a") + F.col("commits_b") - F.col("commits_together")
+    return together.select("directory_a", "directory_b", "commits_together", "commits_a", "commits_b", (F.col("commits_together") / either).alias("coupling"))
+
+
 # Reference SQL (DuckDB), over the latest-snapshot SQL.
-FILE_OWNERSHIP_SQL = latest_sql("""
+_ELEMENTS_SQL = """
 , chosen AS (
   SELECT commit_sha, github_author_id AS author_id, commit_author_date, contents FROM (
     SELECT *, row_number() OVER (PARTITION BY commit_sha ORDER BY _extracted_at DESC, contents DESC) AS rn
@@ -53,8 +72,10 @@ elements AS (
     coalesce(CAST(f->>'$.additions' AS BIGINT), 0) + coalesce(CAST(f->>'$.deletions' AS BIGINT), 0) AS lines
   FROM (SELECT *, unnest(CAST(json_extract(contents, '$.files') AS JSON[])) AS f FROM chosen)
   WHERE f->>'$.filename' IS NOT NULL
-),
-owners AS (
+)"""
+
+FILE_OWNERSHIP_SQL = latest_sql(_ELEMENTS_SQL + """
+, owners AS (
   SELECT filename, author_id, count(DISTINCT commit_sha) AS n,
     row_number() OVER (PARTITION BY filename ORDER BY count(DISTINCT commit_sha) DESC, sum(lines) DESC, author_id) AS rn
   FROM elements WHERE author_id IS NOT NULL GROUP BY filename, author_id
@@ -63,3 +84,12 @@ SELECT e.filename, count(DISTINCT commit_sha) AS commits, count(DISTINCT e.autho
   max(commit_author_date) AS last_changed_at, any_value(o.author_id) AS owner_id, any_value(o.n) / count(DISTINCT commit_sha) AS owner_share
 FROM elements e LEFT JOIN owners o ON o.filename = e.filename AND o.rn = 1
 GROUP BY e.filename""")
+
+MODULE_COUPLING_SQL = latest_sql(_ELEMENTS_SQL + """
+, touched AS (SELECT DISTINCT commit_sha, CASE WHEN contains(filename, '/') THEN regexp_replace(filename, '/[^/]*$', '') ELSE '' END AS folder FROM elements),
+each AS (SELECT folder, count(*) AS n FROM touched GROUP BY folder)
+SELECT a.folder AS directory_a, b.folder AS directory_b, count(*) AS commits_together, any_value(x.n) AS commits_a, any_value(y.n) AS commits_b,
+  count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS coupling
+FROM touched a JOIN touched b ON a.commit_sha = b.commit_sha AND a.folder < b.folder
+JOIN each x ON x.folder = a.folder JOIN each y ON y.folder = b.folder
+GROUP BY a.folder, b.folder""")

@@ -765,3 +765,17 @@ def pull_request_kpis_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["html_url", "is_draft", "author_id", "created_at", "merged_at", "is_merged", "pr_state", "additions", "deletions", "comment_count", "review_comment_count"]
     prs = _latest(m, prs=cols)[0].withColumn("repo", repo_of_url("html_url"))
     return kpis.pull_request_kpis_by_repo(prs, _dim_latest(m))
+
+
+def stale_pr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for open pull requests that went 30 days without an update, once per idle spell."""
+    from devpulse.streaming import alerts
+
+    return alerts.stale_pr_alerts(spark, data_dir)
+
+
+def module_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which directories change together in the same commits."""
+    from devpulse.operators import files
+
+    return files.module_coupling(_latest(Models(spark, data_dir), commits=["contents"])[1])

@@ -4,6 +4,7 @@ import pytest
 
 from devpulse.operators import backlog, files, history, reviews
 from devpulse.plans import jobs
+from devpulse.streaming import alerts
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -12,6 +13,8 @@ CASES = [
     ("open_backlog_weekly", backlog.OPEN_BACKLOG_WEEKLY_SQL),
     ("merge_time_curve", backlog.MERGE_TIME_CURVE_SQL),
     ("file_ownership", files.FILE_OWNERSHIP_SQL),
+    ("module_coupling", files.MODULE_COUPLING_SQL),
+    ("stale_pr_alerts", alerts.STALE_PR_ALERTS_SQL),
     ("review_turnaround_weekly", reviews.REVIEW_TURNAROUND_WEEKLY_SQL),
     ("cycle_time_stages_monthly", reviews.CYCLE_TIME_STAGES_MONTHLY_SQL),
 ]

@@ -38,14 +38,14 @@ def test_many_batches_and_a_stop_give_the_batch_tables(spark, odd_dir, monkeypat
     def stopping(*args):
         write(*args)
         written.append(1)
-        if len(written) == 11:
+        if len(written) == 7:
             raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
         patch.setattr(pull_request_kpis, "write_partitions", stopping)
         with pytest.raises(StreamingQueryException):
-            pull_request_kpis.maintain_pull_request_kpis(spark, parts, warehouse, files_per_batch=4)
-    found = pull_request_kpis.maintain_pull_request_kpis(spark, parts, warehouse, files_per_batch=4)
+            pull_request_kpis.maintain_pull_request_kpis(spark, parts, warehouse, files_per_batch=2)
+    found = pull_request_kpis.maintain_pull_request_kpis(spark, parts, warehouse, files_per_batch=2)
     for name in pull_request_kpis.TABLES:
         assert_same_rows(found[name], [tuple(r) for r in getattr(jobs, name)(spark, odd_dir).collect()])
 
@@ -59,11 +59,11 @@ def test_accounts_of_every_period_are_within_five_percent(spark, sf001, duck001)
     want = {}
     for grain in summaries.GRAINS:
         rows = duck001.execute(f"""
-            SELECT CAST(date_trunc('{grain}', at) AS DATE), count(DISTINCT id) FROM (
-              SELECT CAST(contents->>'$.user.id' AS BIGINT) AS id, CAST(contents->>'$.created_at' AS TIMESTAMP) AS at FROM raw_data_pull_requests
+            SELECT CAST(date_trunc('{grain}', t) AS DATE), count(DISTINCT id) FROM (
+              SELECT CAST(contents->>'$.user.id' AS BIGINT) AS id, CAST(contents->>'$.created_at' AS TIMESTAMP) AS t FROM raw_data_pull_requests
               UNION ALL SELECT CAST(contents->>'$.user.id' AS BIGINT), CAST(contents->>'$.created_at' AS TIMESTAMP) FROM raw_data_issues
               UNION ALL SELECT CAST(contents->>'$.author.id' AS BIGINT), CAST(contents->>'$.commit.committer.date' AS TIMESTAMP) FROM raw_data_commits
-            ) WHERE id IS NOT NULL AND at IS NOT NULL GROUP BY 1""").fetchall()
+            ) WHERE id IS NOT NULL AND t IS NOT NULL GROUP BY 1""").fetchall()
         want |= {(grain, day): n for day, n in rows}
     once = {(r.grain, r.period_start): r.active_accounts_approx for r in jobs.active_accounts_rollup(spark, sf001).collect()}
     assert once.keys() == want.keys()
