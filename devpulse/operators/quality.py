@@ -58,6 +58,11 @@ def declared_checks() -> list[tuple[str, str, str]]:
     return out
 
 
+def declared_columns(model: str) -> list[str]:
+    """The columns of a model that some declared check reads."""
+    return list(dict.fromkeys(column for name, column, _ in declared_checks() if name == model))
+
+
 def duplicate_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, occurrences) for non-NULL values held by more than one row."""
     pairs = df.select(

@@ -494,13 +494,20 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_models(m: Models) -> dict[str, DataFrame]:
-    """Staging frames checkpointed once (JSON parsed once), with marts derived from them."""
+    """Staging frames checkpointed once (JSON parsed once), with marts derived from them.
+
+    They hold only columns that checks or marts read. Of commit messages one character is enough to tell nulls.
+    """
+    from devpulse.operators import quality
+    from devpulse.plans.build import USED
     from devpulse.session import checkpoint_root
 
     checkpoint_root(m.spark)
-    prs = m.stg_pull_requests().checkpoint()
-    commits = m.stg_commits().checkpoint()
-    issues = m.stg_issues().checkpoint()
+    prs, commits, issues = (
+        getattr(m, name)().withColumns({"commit_message": F.left("commit_message", F.lit(1))} if name == "stg_commits" else {})
+        .select(*dict.fromkeys([*used, *quality.declared_columns(name)])).checkpoint()
+        for name, used in USED.items()
+    )
     return {
         "stg_pull_requests": prs,
         "stg_commits": commits,

@@ -112,14 +112,17 @@ def ingest_summary(pages: DataFrame, details: DataFrame, max_pages: int = 10) ->
 
 
 def crawl_page_report(pages: DataFrame, max_pages: int = 10) -> DataFrame:
-    """How each crawl's pages split into accepted, failed, terminal and ignored ones."""
-    t = terminal_pages(pages)
-    p = pages.join(t, CRAWL, "left")
+    """How each crawl's pages split into accepted, failed, terminal and ignored ones.
+
+    Page bodies are reduced to their number of elements before any join.
+    """
+    sizes = pages.select(*CRAWL, "page", "status", F.json_array_length("body").alias("elements"))
+    p = sizes.join(terminal_pages(pages), CRAWL, "left")
     accepted = (
         F.col("page").between(1, max_pages)
         & (F.col("terminal_page").isNull() | (F.col("page") < F.col("terminal_page")))
         & (F.col("status") == 200)
-        & (F.json_array_length("body") > 0)
+        & (F.col("elements") > 0)
     )
     failed = F.col("status").isNull() | ~F.col("status").isin(200, 422)
     return p.groupBy(*CRAWL).agg(
@@ -128,7 +131,7 @@ def crawl_page_report(pages: DataFrame, max_pages: int = 10) -> DataFrame:
         F.min("terminal_page").alias("terminal_page"),
         F.count_if(F.coalesce(F.col("page") > F.col("terminal_page"), F.lit(False))).alias("pages_after_terminal"),
         F.count_if(F.coalesce(accepted, F.lit(False))).alias("accepted_pages"),
-        F.sum(F.when(accepted, F.json_array_length("body")).otherwise(0)).cast("bigint").alias("listed_elements"),
+        F.sum(F.when(accepted, F.col("elements")).otherwise(0)).cast("bigint").alias("listed_elements"),
     )
 
 
