@@ -48,15 +48,16 @@ def pull_request_history(stg_prs_with_contents: DataFrame) -> DataFrame:
 def login_versions(activity_with_extracted: DataFrame) -> DataFrame:
     """Every login an account has had, from the activity log with ``_extracted_at``.
 
-    An account may own a large part of all rows, so its landings are first thinned out within each minute; what
-    is left per account follows the number of minutes with landings, not of rows.
+    An account may own a large part of all rows, so its landings are thinned out within each minute, then within
+    each day; what is left per account follows the number of days with landings, not of rows.
     """
     rows = activity_with_extracted.where("author_id is not null and author_login is not null")
     landings = rows.groupBy("author_id", "_extracted_at").agg(F.max(F.struct("activity_at", "author_login")).alias("at"))
     landings = landings.select("author_id", "_extracted_at", F.col("at.author_login").alias("author_login"))
-    landings = landings.withColumn("_minute", F.date_trunc("minute", "_extracted_at"))
-    thinned = _changes(landings, ["author_id", "_minute"], F.col("author_login"))
-    return _spans(_changes(thinned, ["author_id"], F.col("author_login")), "author_id").select("author_id", "version", "author_login", "valid_from", "valid_to")
+    login = F.col("author_login")
+    for unit in ("minute", "day"):
+        landings = _changes(landings.withColumn("_unit", F.date_trunc(unit, "_extracted_at")), ["author_id", "_unit"], login)
+    return _spans(_changes(landings, ["author_id"], login), "author_id").select("author_id", "version", "author_login", "valid_from", "valid_to")
 
 
 def contributor_history(activity_with_extracted: DataFrame, prs: DataFrame, issues: DataFrame, commits: DataFrame) -> DataFrame:
