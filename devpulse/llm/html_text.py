@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Comments, declarations and tags. A tag ends before the next "<" outside quotes, so unclosed ones cost no long search.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
 HIDING = re.compile("hidden|none", re.I)
 HIDDEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.I)
+SPAN = re.compile(r"""(?<![\w-])(col|row)span\s*=\s*["']?(\d{1,5})""", re.I)
+#: The most columns one cell may span.
+MOST_COLUMNS = 1000
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noframes", "iframe"}
 UNSEEN = {"script", "style", "template", "head", "title", "noframes", "iframe", "noscript", "datalist", "object", "audio", "video", "canvas"}
@@ -84,7 +88,7 @@ def parse(page: str) -> Node:
         node = Node(tag, found[3])
         stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(f"</{tag}[^>]*>|\\Z", re.I).search(page, at)
+            end = re.compile(f"</{tag}[^>]*(?:>|\\Z)|\\Z", re.I).search(page, at)
             node.children.append(html.unescape(page[at:end.start()]))
             at = end.end()
         elif tag not in VOID and len(stack) < DEEPEST:
@@ -158,29 +162,62 @@ def _render(node: Node, out: Lines, exact: bool = False) -> None:
             _render(child, out, exact)
 
 
+def _cells(row: Node, held: dict[int, int]) -> list[tuple[str, int]]:
+    """A row's cells as text and number of columns; blank where a cell of an earlier row reaches down.
+
+    ``held`` tells for how many more rows each column is taken.
+    """
+    cells, column = [], 0
+    for cell in row.children:
+        if not (_visible(cell) if isinstance(cell, Node) else cell.strip()):
+            continue
+        while held.get(column):
+            held[column] -= 1
+            cells.append(("", 1))
+            column += 1
+        spans = {kind.lower(): int(n) for kind, n in SPAN.findall(cell.attributes)} if isinstance(cell, Node) else {}
+        wide = min(spans.get("col") or 1, MOST_COLUMNS)
+        cells.append((" ".join(" ".join(render(cell) if isinstance(cell, Node) else [cell]).split()), wide))
+        if spans.get("row", 1) != 1:
+            held |= dict.fromkeys(range(column, column + wide), (spans["row"] or 1 << 16) - 1)
+        column += wide
+    for later in held:
+        if later >= column and held[later]:
+            held[later] -= 1
+    return cells
+
+
 def _render_table(table: Node, out: Lines) -> None:
-    rows, inside = [], [iter(table.children)]
+    rows, inside, held = [], [iter(table.children)], {}
     while inside:
         child = next(inside[-1], None)
         if child is None:
             inside.pop()
         elif isinstance(child, str):
             if child.strip():
-                rows.append([" ".join(child.split())])
+                rows.append([(" ".join(child.split()), 1)])
         elif _visible(child):
             if child.tag in ("thead", "tbody", "tfoot"):
                 inside.append(iter(child.children))
+                held = {}
             elif child.tag == "tr":
-                rows.append([" ".join(" ".join(render(cell) if isinstance(cell, Node) else [cell]).split()) for cell in child.children if (isinstance(cell, Node) and _visible(cell)) or (isinstance(cell, str) and cell.strip())])
+                rows.append(_cells(child, held))
             else:
-                rows.append([" ".join(" ".join(render(child)).split())])
+                rows.append([(" ".join(" ".join(render(child)).split()), 1)])
     widths: list[int] = []
     for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row[:-1] if len(row) > 1 else []):
-            widths[k] = max(widths[k], min(len(cell), WIDEST))
+        widths += [0] * (sum(wide for _, wide in row) - len(widths))
+        column = 0
+        for cell, wide in row[:-1]:
+            if wide == 1:
+                widths[column] = max(widths[column], min(len(cell), WIDEST))
+            column += wide
     for row in rows:
-        line = " | ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
+        padded, column = [], 0
+        for cell, wide in row:
+            padded.append(cell.ljust(sum(widths[column:column + wide]) + 3 * (wide - 1)))
+            column += wide
+        line = " | ".join(padded).rstrip()
         if line:
             out.text(line, exact=True)
             out.end(exact=True)
