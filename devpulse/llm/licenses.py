@@ -68,7 +68,13 @@ for _kind, _title in [
             (f"CC-{_kind}-{_version}", f"Licensed under CC {_kind} {_version}."),
             (f"CC-{_kind}-{_version}", f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License."),
         ]
+TAG = "SPDX-License-Identifier:"
+TEMPLATES += [(_name, f"{TAG} {_name}") for _name in dict.fromkeys(name for name, _ in TEMPLATES)]
 TEMPLATES = list(dict.fromkeys(TEMPLATES))
+#: Words that tell whose licence a short notice means.
+NAMING = "MIT Apache GNU BSD ISC CC Creative Commons Boost Mozilla Eclipse"
+#: A notice of fewer words must hold the naming words of its template, a tag all its words.
+SHORT = 15
 RUN = 3
 WINDOW = 2
 
@@ -136,12 +142,14 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]) -> None:
         self.names = [name for name, _ in templates]
-        batch = pa.RecordBatch.from_pydict({"text": pa.array([text for _, text in templates], pa.string())})
+        batch = pa.RecordBatch.from_pydict({"text": pa.array([text for _, text in templates] + [NAMING], pa.string())})
         self.words, marks = [], []
         for _, _, data, bounds in text_blocks(batch, "text", 1 << 40):
             starts, _, hashes = split_words(data, bounds, ALNUM)
             rows = row_starts(bounds, starts)
-            self.words = [hashes[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)]
+            *self.words, naming = [hashes[a:b] for a, b in zip(rows[:-1], rows[1:], strict=True)]
+        tags = [text.startswith(TAG) for _, text in templates]
+        self.needed = [words[np.isin(words, naming) | tag] if len(words) < SHORT else words[:0] for words, tag in zip(self.words, tags, strict=True)]
         for k, words in enumerate(self.words):
             marks += [(h, k, place) for place, h in enumerate(run_hashes(words).tolist())]
         marks.sort()
@@ -168,7 +176,7 @@ class TemplateIndex:
             a = max(rows[doc], diagonal - band)
             b = min(rows[doc + 1], diagonal + len(words) + 2 * band)
             matched, first, end = align(words, hashes[a:b], diagonal - a, 2 * band)
-            if matched >= least * len(words):
+            if matched >= least * len(words) and np.isin(self.needed[template], hashes[a + first:a + end]).all():
                 place = int(a - rows[doc])
                 result.append((-matched, -matched / len(words), doc, place + first, place + end, self.names[template]))
         taken: list[tuple[int, int, int, str, float]] = []
@@ -185,7 +193,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Returns ``doc_id``, ``license``, ``coverage`` (share of the template's words found in order, at least
     ``least``), ``first_word`` and ``end_word``. Case and punctuation do not matter. Of overlapping finds
-    the one with most words stays. Null, empty and unlicensed texts give no row; repeated rows give
+    the one with most words stays. A short notice counts only with the words that name its licence. Null, empty and unlicensed texts give no row; repeated rows give
     theirs each. Templates need at least four words.
     """
     index = TemplateIndex(templates)

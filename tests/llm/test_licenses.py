@@ -50,3 +50,15 @@ def test_relatives_and_versions_have_their_own_names(spark):
 def test_every_template_has_its_own_name(spark):
     docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(TEMPLATES)], "doc_id long, text string")
     assert [r.license for r in scan_licenses(docs).orderBy("doc_id").collect()] == [name for name, _ in TEMPLATES]
+
+
+def test_unknown_licences_and_tags(spark):
+    texts = {
+        "Released under the Apache License.": [], "Released under the GPL License.": [], "Licensed under the Acme License, Version 2.0.": [],
+        "Distributed under the Acme Software License, Version 1.0.": [], "SPDX-License-Identifier: Acme-2.0": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"], "SPDX-License-Identifier: Apache-2.0 */ int x;": ["Apache-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"], "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [(r.doc_id, r.license) for r in scan_licenses(docs).orderBy("doc_id").collect()]
+    assert found == [(k, name) for k, names in enumerate(texts.values()) for name in names]
