@@ -1,6 +1,6 @@
-"""Graph jobs over the commit history: identity resolution and ancestry depth.
+"""Graph jobs over the commit history: identity resolution, ancestry depth and lead time.
 
-Both are iterative DataFrame algorithms. Each round is a few joins and
+All are iterative DataFrame algorithms. Each round is a few joins and
 aggregates whose result is written as a reliable checkpoint in the cluster's
 checkpoint folder. A round reads the previous state more than once, so
 without the cut its plan would grow geometrically; with it, plans and
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devpulse.functions.columns import normal_email
+from devpulse.functions.columns import hour_boundaries, normal_email
+from devpulse.operators.latest import latest_sql
 from devpulse.session import checkpoint_root
 
 PARENTS_SCHEMA = "array<struct<sha: string>>"
@@ -168,3 +169,63 @@ def commit_ancestry_depth(latest_commits: DataFrame) -> DataFrame:
     return base.join(resolved, "commit_sha", "left").select(
         "commit_sha", "parents_listed", "parents_present", F.col("depth").cast("bigint").alias("depth")
     )
+
+
+# ---------------------------------------------------------------------------
+# Lead time
+
+
+def commit_lead_time(latest_commits: DataFrame, latest_prs: DataFrame) -> DataFrame:
+    """The merged pull request that first brought each commit in, and the hours from authoring to that merge.
+
+    A merge brings in its merge commit and all ancestors of it, so each commit takes the earliest merge
+    among its own and those of its descendants. Every round a commit takes the earliest merge of the
+    commits it points to, at first its children, and then points past each of them that has a single
+    child. Distances double along unbranched history, and branches that meet again become one link. Once
+    a round changes no commit, each holds the earliest merge of all its descendants, on parent cycles too.
+    """
+    checkpoint_root(latest_commits.sparkSession)
+    commits = _cut(latest_commits.select("commit_sha", "commit_author_date", F.from_json("parents", PARENTS_SCHEMA)["sha"].alias("parents")))
+    merges = latest_prs.where("is_merged = true and merged_at is not null").groupBy(F.col("merge_commit_sha").alias("commit_sha")).agg(
+        F.min(F.struct("merged_at", "pr_id", "base_branch")).alias("merge"))
+    listed = commits.select(F.explode("parents").alias("commit_sha"), F.col("commit_sha").alias("child")).where("commit_sha != child")
+    links = _cut(listed.join(commits.select("commit_sha"), "commit_sha", "left_semi").distinct())
+    state = commits.select("commit_sha").join(merges, "commit_sha", "left")
+    while True:
+        children = links.groupBy("commit_sha").agg(F.count("*").alias("links"), F.min("child").alias("next"))
+        state = _cut(state.select("commit_sha", "merge").join(children, "commit_sha", "left"))
+        beyond = F.when(F.col("links") == 1, F.col("next")).when(F.col("links") > 1, F.col("child"))
+        seen = links.join(state.select(F.col("commit_sha").alias("child"), "merge", "links", "next"), "child")
+        moved = _cut(seen.groupBy("commit_sha", beyond.alias("child")).agg(F.min("merge").alias("found")))
+        found = moved.groupBy("commit_sha").agg(F.min("found").alias("found"))
+        earlier = state.join(found, "commit_sha", "left").withColumn("changed", F.col("merge").isNull() & F.col("found").isNotNull() | F.coalesce(F.col("found") < F.col("merge"), F.lit(False)))
+        state = _cut(earlier.select("commit_sha", F.when(F.col("changed"), F.col("found")).otherwise(F.col("merge")).alias("merge"), "changed"))
+        if state.where("changed").isEmpty():
+            break
+        links = moved.where("commit_sha != child").select("commit_sha", "child")
+    landed = F.col("merge.merged_at")
+    return commits.join(state, "commit_sha").select(
+        "commit_sha", F.col("merge.pr_id").alias("landed_by_pr_id"), F.col("merge.base_branch").alias("base_branch"), landed.alias("landed_at"),
+        hour_boundaries("commit_author_date", landed).alias("lead_time_hours"))
+
+
+# Reference SQL (DuckDB): walks from every merge commit to all its ancestors, so it suits small tables only.
+COMMIT_LEAD_TIME_SQL = latest_sql("""
+, links AS (
+  SELECT DISTINCT c.commit_sha AS child, p.commit_sha AS parent
+  FROM (SELECT commit_sha, unnest(from_json(parents, '["JSON"]'))->>'$.sha' AS sha FROM latest_commits) c
+  JOIN latest_commits p ON p.commit_sha = c.sha
+),
+brought AS (
+  SELECT c.commit_sha, p.pr_id FROM latest_pull_requests p JOIN latest_commits c ON c.commit_sha = p.merge_commit_sha
+  WHERE p.is_merged AND p.merged_at IS NOT NULL
+  UNION
+  SELECT l.parent, b.pr_id FROM brought b JOIN links l ON l.child = b.commit_sha
+),
+first_merge AS (
+  SELECT b.commit_sha, p.pr_id, p.base_branch, p.merged_at, row_number() OVER (PARTITION BY b.commit_sha ORDER BY p.merged_at, p.pr_id) AS nth
+  FROM brought b JOIN latest_pull_requests p ON p.pr_id = b.pr_id
+)
+SELECT c.commit_sha, f.pr_id AS landed_by_pr_id, f.base_branch, f.merged_at AS landed_at,
+  date_diff('hour', c.commit_author_date, f.merged_at) AS lead_time_hours
+FROM latest_commits c LEFT JOIN first_merge f ON f.commit_sha = c.commit_sha AND f.nth = 1""").replace("WITH ", "WITH RECURSIVE ", 1)

@@ -692,6 +692,14 @@ def commit_ancestry_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.commit_ancestry_depth(_latest(Models(spark, data_dir), commits=["parents"])[1])
 
 
+def commit_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merged pull request first brought each commit in, and how long that took from authoring."""
+    from devpulse.operators import graphs
+
+    prs, commits, _ = _latest(Models(spark, data_dir), prs=["is_merged", "merged_at", "merge_commit_sha", "base_branch"], commits=["parents", "commit_author_date"])
+    return graphs.commit_lead_time(commits, prs)
+
+
 def merge_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open pull requests by their learned likelihood of being merged."""
     from devpulse.operators import model

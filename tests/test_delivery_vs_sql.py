@@ -2,7 +2,7 @@
 
 import pytest
 
-from devpulse.operators import backlog, files, history, reviews
+from devpulse.operators import backlog, files, graphs, history, reviews
 from devpulse.plans import jobs
 from devpulse.streaming import alerts
 from tests.compare import assert_matches_sql
@@ -14,6 +14,7 @@ CASES = [
     ("merge_time_curve", backlog.MERGE_TIME_CURVE_SQL),
     ("file_ownership", files.FILE_OWNERSHIP_SQL),
     ("module_coupling", files.MODULE_COUPLING_SQL),
+    ("commit_lead_time", graphs.COMMIT_LEAD_TIME_SQL),
     ("stale_pr_alerts", alerts.STALE_PR_ALERTS_SQL),
     ("review_turnaround_weekly", reviews.REVIEW_TURNAROUND_WEEKLY_SQL),
     ("cycle_time_stages_monthly", reviews.CYCLE_TIME_STAGES_MONTHLY_SQL),

@@ -67,3 +67,16 @@ def test_identity_resolution_matches_union_find(spark, sf001):
         for e in emails:
             want[e] = (min(ids) if ids else None, len(ids), len(emails))
     assert got == want
+
+
+def test_commits_land_with_the_first_merge_above_them(spark):
+    from tests.fixtures import PULL_REQUESTS, commit_doc, pr_doc, write_raw_dir
+
+    parents = {"root": [], "a": ["root"], "b": ["root"], "ab": ["a", "b", "b"], "x": ["y"], "y": ["z"], "z": ["x", "ab", "gone"], "top": ["z"], "late": ["top"]}
+    commits = [commit_doc((sha, 1, 1, "01-05 10:59", "01-05 11:00", 1, 0, 1), parents=[{"sha": p} for p in found]) for sha, found in parents.items()]
+    merges = {101: ("b", "01-09 08:00"), 102: ("y", "01-07 08:00"), 103: ("a", "01-06 11:01"), 106: ("a", "01-06 11:01"), 109: ("gone", "01-01 08:00")}
+    prs = [pr_doc(row, merged=True, merge_commit_sha=merges[row[0]][0], merged_at=f"2024-{merges[row[0]][1].replace(' ', 'T')}:00Z") for row in PULL_REQUESTS if row[0] in merges]
+    got = {r.commit_sha: (r.landed_by_pr_id, r.lead_time_hours) for r in jobs.commit_lead_time(spark, write_raw_dir(prs, commits, [])).collect()}
+    first, second = (103, 25), (102, 46)
+    want = {"root": first, "a": first, "b": second, "ab": second, "x": second, "y": second, "z": second, "top": (None, None), "late": (None, None)}
+    assert got == want, got
