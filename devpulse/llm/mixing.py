@@ -1,10 +1,10 @@
 """Mix documents so that each domain gets its target share of tokens.
 
 Documents do not belong to one domain: a classifier taught by a labelled table gives each a
-probability per domain. Of all non-negative rates per document that bring the expected token totals of
-the domains to their targets, those nearest to 1 are 1 less a weighted sum of the document's
-probabilities, or 0. Newton steps on a convex function find the one weight per domain; each needs only
-a few sums over all documents.
+probability per domain. Every document then gets a rate of its own, 0 or more, so that the expected
+token totals of the domains come as near to their targets as they can, by least squares. All rates
+start at 1 and follow the gradient; a rate that would turn negative becomes 0. A step needs only a few
+sums over all documents, and several lengths of it are tried in one pass.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from devpulse.llm.storage import Stored
 #: Patterns whose counts, relative to the length of a text, describe its make-up.
 TRAITS = {"capitals": "[A-Z]+", "symbols": r"[#$%&*!|@=<>{}\\^~]+", "lines": r"\n+"}
 
+#: Lengths tried for each step.
+STEP_LENGTHS = [4.0 ** k for k in range(-3, 6)]
+
 
 def _sum(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, columns)
@@ -50,7 +53,7 @@ def domain_posteriors(described: DataFrame, labelled: DataFrame, domains: list[s
     rows = Stored(VectorAssembler(inputCols=[f"t{k}" for k in range(n)], outputCol="features").transform(rows).select("label", "features"), "mixing-sample").rows
     if rows.select("label").distinct().count() < 2:
         return described.withColumn("shares", F.array(*[F.lit(1 / len(domains))] * len(domains)))
-    model = LogisticRegression(family="multinomial", regParam=1e-4).fit(rows)
+    model = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=10_000).fit(rows)
     scores = [_sum([F.lit(float(bias)), *(F.lit(float(w)) * F.col("traits")[k] for k, w in enumerate(weights))]) for bias, weights in zip(model.interceptVector, model.coefficientMatrix.toArray(), strict=True)]
     scores += [F.lit(-1e3)] * (len(domains) - len(scores))
     scored = described.withColumn("scores", F.array(*scores)).withColumn("top", F.array_max("scores"))
@@ -59,48 +62,49 @@ def domain_posteriors(described: DataFrame, labelled: DataFrame, domains: list[s
     return raised.withColumn("shares", F.array(*(F.col("raised")[k] / total for k in range(len(domains))))).select(*described.columns, "shares")
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-4) -> DataFrame:
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], tolerance: float = 1e-4, least_gain: float = 3e-4) -> DataFrame:
     """How often to use each document: ``doc_id``, ``n_tokens``, ``shares`` and ``rate``.
 
     ``targets`` gives each domain's share of all tokens; the total stays as it is. A rate of 1 uses a
     document once, 0 leaves it out. Steps end when totals are within ``tolerance`` of their targets. Where
-    no rates meet the targets, as with a domain that no document belongs to, steps end when even a short
-    one gains nothing, and the rates that came nearest count. Null and empty texts have
-    no tokens and keep a rate; repeated rows are rated each; an empty table gives an empty result.
+    no rates meet the targets, as with a domain that no document belongs to, steps end when none lowers
+    the squared differences by a share of ``least_gain``; a few documents may then get high rates. Null
+    and empty texts have no tokens and keep a rate; repeated rows are rated each; an empty table gives an
+    empty result.
     """
     domains = list(targets)
     share = np.array([targets[d] for d in domains]) / sum(targets.values())
     rows = Stored(domain_posteriors(Stored(describe(docs), "traits").rows, labelled, domains), "shares").rows
-    part = [F.col("shares")[k] for k in range(len(domains))]
-    tokens = F.col("n_tokens")
+    return _fitted(rows, share, tolerance, least_gain).select("doc_id", "n_tokens", "shares", "rate")
+
 
-    def rated(weights: np.ndarray) -> DataFrame:
-        return rows.withColumn("rate", F.greatest(F.lit(0.0), 1 - _sum([p * float(w) for p, w in zip(part, weights, strict=True)])))
+def _fitted(rows: DataFrame, share: np.ndarray, tolerance: float, least_gain: float) -> DataFrame:
+    """Add ``rate`` to rows with ``n_tokens`` and ``shares``, by projected-gradient steps.
 
-    weights = step = np.zeros(len(part))
-    nearest, least, cost, scale = weights, np.inf, np.inf, 1.0
+    The gradient of a document's rate is the sum of its probabilities times the domains' differences from
+    their targets. Overlapping domains make plain steps slow, so differences are also tried after undoing
+    the overlap among the documents in use.
+    """
+    part = [F.col("shares")[k] for k in range(len(share))]
+    tokens, rate = F.col("n_tokens"), F.col("rate")
+    rows = rows.withColumn("rate", F.lit(1.0))
+    used = F.when(rate > 0, tokens).otherwise(0)
     while True:
-        tried = weights + scale * step
-        active = F.when(F.col("rate") > 0, tokens).otherwise(0)
-        sums = rated(tried).agg(F.sum(tokens), F.sum(tokens * F.col("rate") ** 2), *(F.sum(tokens * F.col("rate") * p) for p in part), *(F.sum(active * p * q) for p in part for q in part)).first()
+        sums = rows.agg(F.sum(tokens), *(F.sum(tokens * rate * p) for p in part), *(F.sum(used * p * q) for p in part for q in part)).first()
         if not sums[0]:
-            break
-        square, *means = np.array(sums[1:]) / sums[0]
-        gap = np.array(means[:len(part)]) - share
-        if np.abs(gap).max() < least:
-            nearest, least = tried, np.abs(gap).max()
-        if least < tolerance:
-            break
-        if square / 2 + tried @ share < cost:
-            weights, cost, scale = tried, square / 2 + tried @ share, 1.0
-            slopes = np.array(means[len(part):]).reshape(len(part), -1)
-            step = np.linalg.lstsq(slopes, gap, rcond=1e-9)[0]
-            reach = np.abs(slopes @ step).max()
-        else:
-            scale /= 2
-        if scale * reach < tolerance:
-            break
-    return rated(nearest).select("doc_id", "n_tokens", "shares", "rate")
+            return rows
+        means = np.array(sums[1:]) / sums[0]
+        gap, overlap = means[:len(part)] - share, means[len(part):].reshape(len(part), -1)
+        if np.abs(gap).max() < tolerance:
+            return rows
+        slopes = np.linalg.pinv(overlap, rcond=1e-9, hermitian=True) @ gap, gap / (np.trace(overlap) or 1)
+        tried = [F.greatest(F.lit(0.0), rate - _sum([p * float(length * s) for p, s in zip(part, slope, strict=True)])) for slope in slopes for length in STEP_LENGTHS]
+        found = np.array(rows.agg(*(F.sum(tokens * new * p) for new in tried for p in part)).first()).reshape(len(tried), -1) / sums[0]
+        errors = ((found - share) ** 2).sum(axis=1)
+        best = int(np.argmin(errors))
+        if errors[best] > (1 - least_gain) * (gap @ gap):
+            return rows
+        rows = rows.withColumn("rate", tried[best])
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Expected token totals meet their targets; the texts are made up."""
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from devpulse.llm import mixing
@@ -57,3 +59,20 @@ def test_copies_follow_rates_and_empty_tables(spark):
     assert {copies[i] for i in copies if i % 3 == 0} == {0} and {copies[i] for i in copies if i % 3 == 1} == {1}
     assert sum(copies[i] for i in copies if i % 3 == 2) == pytest.approx(2500, abs=60)
     assert mixing_rates(docs.limit(0), spark.createDataFrame([], "doc_id long, domain string"), {"a": 1, "b": 1}).collect() == []
+
+
+@pytest.mark.parametrize("target", [[0.2, 0.3, 0.5], [0.9, 0.05, 0.05], [0.0, 0.0, 1.0]])
+def test_rates_are_the_best_of_all_sets_of_documents(spark, monkeypatch, target):
+    draw = np.random.default_rng(3)
+    shares, tokens = draw.dirichlet([2, 2, 2], 8), draw.integers(1, 50, 8)
+    rows = spark.createDataFrame([(i, int(n), [float(x) for x in p]) for i, (n, p) in enumerate(zip(tokens, shares))], "doc_id long, n_tokens long, shares array<double>")
+    monkeypatch.setattr(mixing, "domain_posteriors", lambda *_: rows)
+    docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
+    found = sorted(mixing_rates(docs, docs, dict(zip("abc", target))).collect())
+    totals = (shares * tokens[:, None] / tokens.sum()).T
+    least = min(
+        np.linalg.norm(totals[:, own] @ rates - target)
+        for n in (1, 2, 3) for own in map(list, itertools.combinations(range(8), n))
+        for rates in [np.linalg.lstsq(totals[:, own], np.array(target))[0]] if (rates >= 0).all())
+    assert all(r.rate >= 0 for r in found)
+    assert np.linalg.norm(totals @ [r.rate for r in found] - target) == pytest.approx(least, abs=3e-3)
