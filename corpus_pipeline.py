@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the other
-tables. All but the last return documents with the columns they came with.
+tables. All but the last return documents with the columns they came with. Documents are told apart by
+``doc_id``: rows that share one stay or go together, and rows without one are judged for toxicity only.
 """
 
 from __future__ import annotations
@@ -22,20 +23,21 @@ from devpulse.llm.toxicity import score_severity, train_severity
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with toxic language."""
-    scored = score_severity(docs, train_severity(docs, read_table(spark, data_dir, "labels")))
-    return scored.where("not toxic").select(*docs.columns)
+    model = train_severity(docs, read_table(spark, data_dir, "labels"))
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return score_severity(docs.toDF(*names), model).where("not toxic").select(names).toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
-    kept = near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    copies = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
     found = contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    return docs.join(found, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -108,8 +108,11 @@ def _fitted(rows: DataFrame, share: np.ndarray, tolerance: float, least_gain: fl
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """``docs`` with each row repeated by its rate: the whole part always, one more by a hash of the id."""
+    """``docs`` with each row repeated by its rate: the whole part always, one more by a hash of the id.
+
+    Rows that share an id take the greatest of its rates; rows without an id or rate are used once.
+    """
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1_000_000)) / 1_000_000
     copies = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("copies_"))
-    joined = docs.join(copies, "doc_id").withColumn("copy_", F.explode(F.array_repeat(F.lit(1), F.col("copies_"))))
+    joined = docs.join(copies, "doc_id", "left").withColumn("copy_", F.explode(F.array_repeat(F.lit(1), F.coalesce("copies_", F.lit(1)))))
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -63,11 +63,11 @@ class SeverityModel:
     cut: float = 0.5
 
     @classmethod
-    def fit(cls, rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, features: int = 1000, least_odds: float = 1.5, decay: float = 1e-5, tolerance: float = 1e-7) -> SeverityModel:
+    def fit(cls, rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, least_odds: float = 1.5, decay: float = 1e-5, tolerance: float = 1e-7) -> SeverityModel:
         """Fit to distinct (row, bucket) pairs by gradient descent, until the loss stops falling.
 
         Words enter if they are more frequent in toxic rows by a factor of exp(``least_odds``) and by
-        three standard errors; up to ``features`` of them, the surest first.
+        three standard errors.
         """
         weights = np.zeros(1 << BUCKET_BITS, np.float32)
         levels = np.arange(1, int(grades.max(initial=0)) + 1)
@@ -79,7 +79,7 @@ class SeverityModel:
         in_toxic, in_clean = (np.bincount(buckets[own], minlength=len(weights)) + 0.5 for own in (toxic[rows], ~toxic[rows]))
         odds = np.log(in_toxic / (toxic.sum() + 1)) - np.log(in_clean / ((~toxic).sum() + 1))
         score = np.where(odds >= least_odds, odds / np.sqrt(1 / in_toxic + 1 / in_clean), 0)
-        chosen = np.argsort(-score, kind="stable")[:min(features, np.count_nonzero(score >= 3))]
+        chosen = np.flatnonzero(score >= 3)
         place = np.full(len(weights), -1)
         place[chosen] = np.arange(len(chosen))
         kept = place[buckets] >= 0
