@@ -705,8 +705,9 @@ def merge_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from devpulse.operators import model
 
     cols = ["pr_number", "author_login", "author_id", "author_type", "pr_state", "is_draft", "is_merged", "additions",
-            "deletions", "changed_files", "comment_count", "review_comment_count", "commit_count"]
-    return model.merge_likelihood_model(_latest(Models(spark, data_dir), prs=cols)[0])
+            "deletions", "changed_files", "comment_count", "review_comment_count", "commit_count", "created_at"]
+    commits = ["github_author_id", "commit_author_date"]
+    return model.merge_likelihood_model(*_latest(Models(spark, data_dir), cols, commits, ["author_id", "created_at"]))
 
 
 # ---------------------------------------------------------------------------

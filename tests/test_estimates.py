@@ -56,7 +56,7 @@ def test_exact_percentiles_are_nearest_rank(spark, odd_dir):
 def test_merge_model_beats_base_rate_on_held_out_prs(spark, sf001):
     from devpulse.operators import model
 
-    feats = model.merge_features(jobs.latest_pull_requests(spark, sf001)).where("label IS NOT NULL")
+    feats = model.merge_features(*(latest(spark, sf001) for latest in (jobs.latest_pull_requests, jobs.latest_commits, jobs.latest_issues))).where("label IS NOT NULL")
     train, test = feats.randomSplit([0.7, 0.3], seed=7)
     fitted = model.fit_merge_model(train)
     scored = model.score(fitted, test).join(test.select("pr_id", "label"), "pr_id")
@@ -67,6 +67,26 @@ def test_merge_model_beats_base_rate_on_held_out_prs(spark, sf001):
     assert out.where("merge_probability < 0 OR merge_probability > 1").count() == 0
 
 
+def test_merge_model_learns_from_earlier_commits(spark):
+    """Made-up authors of one pull request each: those who had committed before mostly get it merged."""
+    import datetime as dt
+    import random
+
+    from devpulse.operators import model
+
+    draw, day = random.Random(6), dt.datetime(2024, 5, 1, 12)
+    merged = {i: draw.random() < 0.5 for i in range(600)}
+    prs = [(i, i, i, f"a{i}", "User", "open" if i >= 400 else "closed", False, merged[i] if i < 400 else False, *[draw.randrange(90) for _ in range(6)], day) for i in merged]
+    numbers = ", ".join(f"{c} long" for c in ("additions", "deletions", "changed_files", "comment_count", "review_comment_count", "commit_count"))
+    prs = spark.createDataFrame(prs, f"pr_id long, pr_number long, author_id long, author_login string, author_type string, pr_state string, is_draft boolean, is_merged boolean, {numbers}, created_at timestamp_ntz")
+    before, after = day - dt.timedelta(days=3), day + dt.timedelta(days=3)
+    commits = [(i, before if merged[i] != (draw.random() < 0.05) else after) for i in merged for _ in range(4)] + [(None, before), (1, None)]
+    issues = spark.createDataFrame([(5, before), (None, None)], "author_id long, created_at timestamp_ntz")
+    found = model.merge_likelihood_model(prs, spark.createDataFrame(commits, "github_author_id long, commit_author_date timestamp_ntz"), issues).collect()
+    assert len(found) == 200
+    assert sum(r.predicted_merged == merged[r.pr_id] for r in found) >= 180
+
+
 def test_knowledge_concentration_matches_brute_force(spark, odd_dir):
     import collections
 
