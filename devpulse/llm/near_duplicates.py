@@ -27,6 +27,14 @@ from devpulse.llm.words import mix
 SIGNATURE_SLACK = 0.17
 #: Shingles are counted in so many slots; those that share a slot only make each other look more common.
 SLOTS = 1 << 20
+#: Sets are held for so many documents at a time, however many rows a batch has.
+SOME_ROWS = 1_000
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SOME_ROWS):
+            yield batch.slice(at, SOME_ROWS)
 
 
 def _binary(arrays: list[np.ndarray]) -> pa.Array:
@@ -35,7 +43,7 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
 
 def _sketches(docs: DataFrame, words: int, minhash: MinHash) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, tops, signatures, keys = [], [], [], []
             for _, shingles in shingle_sets(batch, "text", words):
                 signature = minhash.signature(shingles)
@@ -54,7 +62,7 @@ def _sketches(docs: DataFrame, words: int, minhash: MinHash) -> DataFrame:
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [s for _, s in shingle_sets(batch, "text", words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _binary(sets)], ["doc_id", "shingles"])
 
@@ -66,7 +74,7 @@ def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     slack = percent / 100 - SIGNATURE_SLACK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             linked = []
             for s, t, a, b in zip(*(batch.column(c) for c in ("hub_signature", "signature", "hub_shingles", "shingles")), strict=True):
                 s, t = (np.frombuffer(x.as_buffer(), np.uint32) for x in (s, t))
@@ -109,7 +117,7 @@ def _rare_pairs(members: DataFrame, frequencies: np.ndarray, percent: int) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, keys, left = [], [], []
             for shingles in batch.column("shingles"):
                 own = np.frombuffer(shingles.as_buffer(), np.uint64)

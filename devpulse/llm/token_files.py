@@ -14,6 +14,7 @@ Blocks are self-contained: a reader needs no other file, and a lost task rewrite
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -131,7 +132,11 @@ _tokenizers: dict[str, CachedTokenizer] = {}
 
 
 def _tokenizer(path: str) -> CachedTokenizer:
-    """One tokenizer per worker process, so that later tasks find its cache filled."""
+    """One tokenizer per worker process, so that later tasks find its cache filled.
+
+    It keeps to the task's own core: more threads would each hold memory of their own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _tokenizers:
         _tokenizers[path] = CachedTokenizer(path)
     return _tokenizers[path]

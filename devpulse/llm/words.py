@@ -14,14 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 1 << 20
+#: Hashing walks its bytes in steps of this length, so that the tables of powers stay small.
+STEP_BYTES = 1 << 16
 
 _BYTE_VALUES = np.random.default_rng(7).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _BYTE_VALUES.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -48,21 +50,28 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < n:
-        for key, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[key] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2^64."""
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_UP, _DOWN = _powers(_BASE, STEP_BYTES), _powers(_INVERSE, STEP_BYTES)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
     """Hashes of the byte ranges [start, end), all within ``data``."""
-    up, down = _power_tables(max(len(data), SLICE_BYTES))
+    values, steps = _FOLDED if fold else _BYTE_VALUES, len(data) // STEP_BYTES + 1
+    up, down = (_powers(pow(base, STEP_BYTES, 1 << 64), steps) for base in (_BASE, _INVERSE))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold else _BYTE_VALUES)[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    for step, at in enumerate(range(0, len(data), STEP_BYTES)):
+        own = values[data[at:at + STEP_BYTES]]
+        own *= _UP[:len(own)]
+        own *= up[step]
+        own[:1] += sums[at]
+        np.cumsum(own, out=sums[at + 1:at + 1 + len(own)])
+    return mix((sums[ends] - sums[starts]) * _DOWN[starts % STEP_BYTES] * down[starts // STEP_BYTES])
 
 
 def text_blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
